@@ -1,0 +1,19 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; otherwise leave the plan to a shuffle join.
+
+    The count runs on the (small) dimension alone.  Above the bound, Spark's
+    sort-merge join with adaptive skew splitting handles hot keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -17,7 +17,7 @@ the scoring pass.  Pooled moments are the only data that reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -118,20 +118,28 @@ def train_noise_model(spark: SparkSession, root: str, model_path: str | None = N
 # ---------------------------------------------------------------- correction
 
 
-@dataclass
 class Smoothed:
-    """Smoothed complete monitored rows (checkpointed) and their pooled moments."""
+    """Smoothed complete monitored rows (checkpointed once) and their pooled moments."""
 
-    rows: DataFrame
-    moments: Moments
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    @cached_property
+    def moments(self) -> Moments:
+        return pooled_moments(self.rows, CH)
 
 
 def smoothed_monitored(spark: SparkSession, root: str, periods: Periods = CAMPAIGN) -> Smoothed:
+    """Monitored readings smoothed per unit; rows with a null smoothed channel dropped.
+
+    The result is checkpointed to the shared checkpoint folder: the moment
+    aggregate and the scoring pass both read it, and it cuts the lineage of
+    the dedup, numbering and window stages.
+    """
     monitored = readings(spark, root).where(F.col("ts") < instant(periods.monitored_end))
     smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
     checkpoint_root(spark)
-    rows = smoothed.checkpoint(eager=True)
-    return Smoothed(rows, pooled_moments(rows, CH))
+    return Smoothed(smoothed.checkpoint(eager=True))
 
 
 def _inverse(sd: np.ndarray) -> np.ndarray:
@@ -324,6 +332,92 @@ def event_report(
     return result
 
 
+def detect_events_frozen_scaler(
+    spark: SparkSession,
+    root: str,
+    model_path: str | None = None,
+    scaler_path: str | None = None,
+    periods: Periods = CAMPAIGN,
+) -> DataFrame:
+    """Events scored with the frozen baseline scaler: a label depends only on its unit's past.
+
+    z = (x - mean_b) / sd_b from the baseline scaler, z' = z - (z.v)v with the
+    model's first axis, and z' is scored directly.  Saved scaler and model are
+    loaded when paths are given (and trained there when absent).
+    """
+    scaler = try_read(spark, scaler_path) if scaler_path else None
+    if scaler is None:
+        scaler = fit_baseline_scaler(spark, root, periods, scaler_path)
+    mean, std = _scaler_dicts(scaler)
+    model = noise_model(spark, root, model_path, periods)
+    mu = np.array([mean[c] for c in CH], dtype=float)
+    sd = np.array([std[c] if std[c] is not None else 0.0 for c in CH], dtype=float)
+    a = removal_matrix(model) @ np.diag(_inverse(sd))
+    monitored = readings(spark, root).where(F.col("ts") < instant(periods.monitored_end))
+    smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
+    scored = rolling_t2(affine(smoothed, CH, a, -a @ mu, CH), CH)
+    return flag_events(scored).select(*KEYS, "t2", "event")
+
+
+def event_hour_profile(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
+    """Typical day per unit: events per hour of day divided by the unit's observed days."""
+    from homesignal.functions.calendar import utc_date, utc_hour
+
+    ev = detect_events(spark, root, model_path, periods)
+    days = ev.groupBy("unit_id").agg(F.count_distinct(utc_date("ts")).alias("days"))
+    counts = ev.where(F.col("event") == 1).groupBy("unit_id", utc_hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+    grid = days.select("unit_id", "days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return grid.join(counts, ["unit_id", "hour"], "left").select(
+        "unit_id",
+        "hour",
+        "days",
+        F.coalesce("events", F.lit(0)).alias("events"),
+        (F.coalesce("events", F.lit(0)) / F.col("days")).alias("mean_events"),
+    )
+
+
+def routine_deviation_events(spark: SparkSession, root: str, model_path: str | None = None, days: int = 14, limit: float = 3.0) -> DataFrame:
+    """Hours whose event count departs from the same hour on the unit's previous 14 observed days."""
+    from homesignal.operators.activity import routine_deviation
+
+    return routine_deviation(hourly_events(spark, root, model_path), "n_events", days=days, limit=limit)
+
+
+def per_unit_noise_model(
+    spark: SparkSession, root: str, min_rows: int = 10, output_path: str | None = None
+) -> DataFrame:
+    """One drift model per unit, learned from its own declared empty periods.
+
+    Empty time is the union of a unit's absence periods [starts_at, ends_at)
+    with a known end after the start.  Periods are expanded to the UTC days
+    they touch, so readings join them on (unit, day) -- a bounded key even
+    for a unit holding a large share of the data.
+    """
+    from homesignal.functions.calendar import utc_date
+    from homesignal.operators.components import fit_noise_models_by
+
+    absences = tables.unit_absences(spark, root).where(
+        F.col("ends_at").isNotNull() & (F.col("ends_at") > F.col("starts_at"))
+    )
+    periods = absences.select(
+        "unit_id", "starts_at", "ends_at", F.explode(F.sequence(utc_date("starts_at"), utc_date("ends_at"))).alias("_day")
+    )
+    r = readings(spark, root).select(*KEYS, *CH).withColumn("_day", utc_date("ts"))
+    inside = r.alias("r").join(
+        periods.alias("p"),
+        (F.col("r.unit_id") == F.col("p.unit_id"))
+        & (F.col("r._day") == F.col("p._day"))
+        & (F.col("r.ts") >= F.col("p.starts_at"))
+        & (F.col("r.ts") < F.col("p.ends_at")),
+        "left_semi",
+    ).drop("_day")
+    base = _complete(daily_rolling_median(inside, CH))
+    models = fit_noise_models_by(base, CH, "unit_id", min_rows)
+    if output_path is not None:
+        models.write.mode("errorifexists").partitionBy("unit_id").parquet(output_path)
+    return models
+
+
 __all__ = [
     "baseline_daily_median",
     "correct_environment",
