@@ -81,7 +81,7 @@ def upsert_batches(
     deliveries: DataFrame,
     store_path: str,
     batch_col: str,
-    batches_per_job: int = 48,
+    batches_per_job: int = 256,
 ) -> None:
     """Merge deliveries into the store batch by batch, oldest first.
 
