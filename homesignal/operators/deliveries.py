@@ -14,9 +14,14 @@ from homesignal.sources.schemas import GAS_CHANNELS
 def latest_delivery(df: DataFrame, key: str = "reading_id", version: str = "received_at") -> DataFrame:
     """One row per ``key``: the delivery with the latest ``version`` wins.
 
-    A hash aggregate with ``max_by`` keeps one candidate per key in the
-    map-side partial aggregation, so only one row per key and partition is
-    shuffled.  Keys are readings, never hot, so the shuffle is balanced.
+    The whole row travels as one struct through ``max_by``, so the columns of
+    the winner always come from the same delivery.  The aggregate keeps one
+    candidate per key in the map-side partial aggregation, so at most one row
+    per key and partition is shuffled; keys are readings, never hot, so the
+    shuffle is balanced.  The output comes sorted by key, and since reading
+    ids follow each logger's sequence, later per-unit time sorts receive
+    nearly ordered input.  Select the needed columns first: wide free-text
+    columns then never leave the scan.
     """
     cols = df.columns
     return (
@@ -40,8 +45,16 @@ def channels_nan_as_null(df: DataFrame, channels: Sequence[str] = GAS_CHANNELS)
     return df.withColumns({c: nan_as_null(c) for c in channels})
 
 
-def clean_readings(gas: DataFrame, channels: Sequence[str] = GAS_CHANNELS) -> DataFrame:
-    """Readings as analysed: latest delivery per reading, NaN treated as null."""
+def clean_readings(gas: DataFrame, channels: Sequence[str] = GAS_CHANNELS, columns: Sequence[str] | None = None) -> DataFrame:
+    """Readings as analysed: latest delivery per reading, NaN treated as null.
+
+    ``columns`` limits the output (and the scan) to those columns.
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys(["reading_id", "received_at", *columns]))
+        gas = gas.select(*keep)
+        channels = [c for c in channels if c in keep]
+        return channels_nan_as_null(latest_delivery(gas), channels).select(*columns)
     return channels_nan_as_null(latest_delivery(gas), channels)
 
 

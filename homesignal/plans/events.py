@@ -45,8 +45,8 @@ KEYS = ["unit_id", "reading_id", "ts"]
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    """Latest delivery of every reading with NaN as null."""
-    return clean_readings(tables.gas_readings(spark, root))
+    """Latest delivery of every reading (keys and channels) with NaN as null."""
+    return clean_readings(tables.gas_readings(spark, root), columns=[*KEYS, *CH])
 
 
 def rolling_median_readings(spark: SparkSession, root: str) -> DataFrame:

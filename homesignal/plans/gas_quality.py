@@ -172,7 +172,7 @@ def channel_range_violations(spark: SparkSession, root: str) -> DataFrame:
     """Per unit, UTC day and channel: values below and above the catalogue's valid range."""
     bounds = _catalog_bounds(spark, root)
     chans = [c for c in CH if c in bounds]
-    r = clean_readings(tables.gas_readings(spark, root))
+    r = clean_readings(tables.gas_readings(spark, root), columns=["unit_id", "ts", *chans])
     aggs = []
     for i, c in enumerate(chans):
         lo, hi = bounds[c]
@@ -251,7 +251,7 @@ GAS_NULL_PROFILE_SQL = " UNION ALL ".join(
 
 def channel_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per unit, UTC day and channel: count, missing, min, max, mean and sample deviation."""
-    r = clean_readings(tables.gas_readings(spark, root))
+    r = clean_readings(tables.gas_readings(spark, root), columns=["unit_id", "ts", *CH])
     aggs = []
     for i, c in enumerate(CH):
         aggs += [
@@ -278,26 +278,26 @@ FROM l GROUP BY 1, 2, 3
 
 def earliest_readings_per_unit(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` readings of each unit in time order, channels as delivered."""
-    r = latest_delivery(tables.gas_readings(spark, root))
+    r = latest_delivery(tables.gas_readings(spark, root).select("reading_id", "unit_id", "ts", *CH, "received_at"))
     top = first_n(r, n, ["unit_id"], ["ts", "reading_id"])
     return top.select("unit_id", F.col("pos").cast("int").alias("pos"), "reading_id", "ts", *CH)
 
 
 def gas_channel_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every channel pair per unit, over readings where both are present."""
-    r = clean_readings(tables.gas_readings(spark, root))
+    r = clean_readings(tables.gas_readings(spark, root), columns=["unit_id", *CH])
     return pairwise_correlation(r, CH, by=["unit_id"])
 
 
 def gas_pair_histograms(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     """Binned single-channel and pairwise distributions of the channels (10 equal-width bins)."""
-    r = clean_readings(tables.gas_readings(spark, root)).select(*CH)
+    r = clean_readings(tables.gas_readings(spark, root), columns=CH)
     return binned_pair_histograms(r, CH, bins)
 
 
 def approx_channel_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of every channel per unit."""
-    r = clean_readings(tables.gas_readings(spark, root))
+    r = clean_readings(tables.gas_readings(spark, root), columns=["unit_id", *CH])
     return approx_quantiles(r, CH, [0.05, 0.5, 0.95], ["p05", "p50", "p95"], by=["unit_id"])
 
 
@@ -311,7 +311,7 @@ def validate_gas_readings(
     The registry keys are broadcast only after a size check.
     """
     bounds = _catalog_bounds(spark, root)
-    r = clean_readings(tables.gas_readings(spark, root))
+    r = clean_readings(tables.gas_readings(spark, root), columns=["reading_id", "unit_id", "ts", *CH])
     known = broadcast_if_small(tables.units(spark, root).select("unit_id").distinct().withColumn("_known", F.lit(True)))
     out_of_range = F.lit(False)
     for c, (lo, hi) in bounds.items():
