@@ -1,0 +1,113 @@
+"""Small column-level operators: slicing, tagging, selecting and packing channels."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from homesignal.functions.calendar import instant
+from homesignal.functions.values import flag_sum
+from homesignal.operators.ordering import number_rows, overlapping_chunks
+
+
+def time_slice(df: DataFrame, ts: str = "ts", start=None, end=None, closed: str = "left") -> DataFrame:
+    """Keep rows in a period given by typed UTC bounds.
+
+    ``closed`` is ``"left"`` (start <= ts < end), ``"both"``, ``"right"`` or
+    ``"neither"``.  Bounds are literals, so the filter reaches the scan.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & ((F.col(ts) >= instant(start)) if closed in ("left", "both") else (F.col(ts) > instant(start)))
+    if end is not None:
+        cond = cond & ((F.col(ts) <= instant(end)) if closed in ("right", "both") else (F.col(ts) < instant(end)))
+    return df.where(cond)
+
+
+def tag_unit(df: DataFrame, unit_id: int, column: str = "unit_id") -> DataFrame:
+    """Add or replace a constant unit key."""
+    return df.withColumn(column, F.lit(unit_id).cast("long"))
+
+
+def union_units(frames: Mapping[int, DataFrame], column: str = "unit_id") -> DataFrame:
+    """Stack per-home tables under their unit keys, keeping duplicates."""
+    tagged = [tag_unit(df, unit, column) for unit, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def channel_names(df: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Every column that is not a key, in table order."""
+    return [c for c in df.columns if c not in set(keys)]
+
+
+def select_channels(
+    df: DataFrame, keys: Sequence[str], channels: Sequence[str] | None = None, rename: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Keys followed by the chosen channels (all non-key columns by default), optionally renamed."""
+    chans = list(channels) if channels is not None else channel_names(df, keys)
+    out = df.select(*keys, *chans)
+    return out.withColumnsRenamed(dict(rename)) if rename else out
+
+
+def pack_features(df: DataFrame, channels: Sequence[str], out: str = "features") -> DataFrame:
+    """Pack ordered channels into one array column; null when any channel is missing."""
+    incomplete = F.lit(False)
+    for c in channels:
+        incomplete = incomplete | F.col(c).isNull() | F.isnan(F.col(c))
+    return df.withColumn(out, F.when(~incomplete, F.array(*[F.col(c).cast("double") for c in channels])))
+
+
+def unpack_features(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Spread an array column into named columns (zero-based positions)."""
+    return df.withColumns({n: F.get(F.col(column), i) for i, n in enumerate(names)})
+
+
+def fill_missing(df: DataFrame, columns: Sequence[str], value=0) -> DataFrame:
+    """Replace null and NaN in numeric columns."""
+    return df.fillna(value, subset=list(columns))
+
+
+def resolve_warmup(df: DataFrame, column: str = "event", value: int = 0) -> DataFrame:
+    """Turn the warm-up label -1 into ``value``."""
+    return df.withColumn(column, F.when(F.col(column) == -1, F.lit(value)).otherwise(F.col(column)))
+
+
+def active_zone_count(df: DataFrame, zones: Sequence[str], out: str = "active_zones") -> DataFrame:
+    """Sum of a row's room flags, nulls counted as 0."""
+    return df.withColumn(out, flag_sum(zones))
+
+
+def suppress_components(scores: DataFrame, drop: Sequence[int] = (1,), prefix: str = "pc") -> DataFrame:
+    """Zero the given components (1-based) of component scores."""
+    return scores.withColumns({f"{prefix}{j}": F.lit(0.0) for j in drop})
+
+
+def trailing_frame(
+    df: DataFrame,
+    channels: Sequence[str],
+    by: Sequence[str] = ("unit_id",),
+    order: Sequence[str] = ("ts", "reading_id"),
+    history: int = 360,
+    chunk_rows: int = 4096,
+) -> DataFrame:
+    """Each row with the vectors of itself and up to ``history`` rows before it.
+
+    Adds ``frame`` (array of channel arrays, oldest first) and ``frame_rows``;
+    a frame is complete when ``frame_rows == history + 1``.  This multiplies
+    the data by the frame length, so it is meant for inspecting a few rows;
+    scoring uses ``rolling_t2``, which never materialises frames.
+    """
+    numbered = number_rows(df, by, order)
+    chunks = overlapping_chunks(numbered, "seq", chunk_rows, before=history)
+    w = Window.partitionBy(*by, "chunk").orderBy("seq").rowsBetween(-history, 0)
+    return (
+        chunks.withColumn("frame", F.collect_list(F.array(*[F.col(c) for c in channels])).over(w))
+        .withColumn("frame_rows", F.size("frame"))
+        .where(F.col("own"))
+        .drop("own", "chunk")
+    )

@@ -124,3 +124,15 @@ def removal_matrix(model: NoiseModel, drop: Sequence[int] = (1,)) -> np.ndarray:
         v = model.axis(comp)
         p -= np.outer(v, v)
     return p
+
+
+def reconstruct(scores: DataFrame, model: NoiseModel, mean, std, prefix: str = "pc") -> DataFrame:
+    """Back to sensor units from component scores: x = (s Vᵀ) * std + mean, per channel."""
+    v = model.loadings
+    exprs = {}
+    for i, c in enumerate(model.channels):
+        total = F.lit(0.0)
+        for j in range(v.shape[1]):
+            total = total + F.col(f"{prefix}{j + 1}") * F.lit(float(v[i, j]))
+        exprs[c] = total * F.lit(float(std[i])) + F.lit(float(mean[i]))
+    return scores.withColumns(exprs)

@@ -67,3 +67,16 @@ def test_drift_removal_hand_case():
 def test_signed_eigen_orders_descending():
     evals, _ = signed_eigen(np.diag([1.0, 3.0, 2.0]))
     assert list(evals) == [3.0, 2.0, 1.0]
+
+
+def test_keeping_every_component_reconstructs_input(spark):
+    from homesignal.operators.components import component_scores, reconstruct
+
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(50, 3)) * [1.0, 5.0, 0.5] + [10.0, -3.0, 2.0]
+    mean, std = x.mean(axis=0), x.std(axis=0, ddof=1)
+    z = (x - mean) / std
+    model = NoiseModel.from_correlation(["a", "b", "c"], np.corrcoef(x.T))
+    df = spark.createDataFrame([tuple(map(float, r)) for r in z], "a double, b double, c double")
+    back = reconstruct(component_scores(df, model), model, mean, std).select("a", "b", "c").collect()
+    np.testing.assert_allclose(np.array(back, dtype=float), x, atol=1e-9)
