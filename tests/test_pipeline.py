@@ -80,3 +80,31 @@ def test_keeping_every_component_reconstructs_input(spark):
     df = spark.createDataFrame([tuple(map(float, r)) for r in z], "a double, b double, c double")
     back = reconstruct(component_scores(df, model), model, mean, std).select("a", "b", "c").collect()
     np.testing.assert_allclose(np.array(back, dtype=float), x, atol=1e-9)
+
+
+def test_label_series_csv_round_trip(spark, small, scratch):
+    direct = events.label_series(spark, small)
+    reloaded = events.label_series(spark, small, csv_path=os.path.join(scratch, "labelled"))
+    key = ["reading_id", "event"]
+    assert sorted(tuple(r) for r in direct.select(*key).collect()) == sorted(tuple(r) for r in reloaded.select(*key).collect())
+    assert set(r.event for r in direct.select("event").distinct().collect()) <= {-1, 0, 1}
+    report = events.event_report(spark, small, csv_path=os.path.join(scratch, "labelled2")).toPandas()
+    in_period = direct.where("ts >= '2026-01-12' and ts < '2026-02-08' and event = 1").count()
+    assert report[[f"h{h:02d}" for h in range(24)]].to_numpy().sum() == in_period
+
+
+def test_saved_model_drives_scoring(spark, small, scratch):
+    path = os.path.join(scratch, "noise")
+    trained = events.recognize_activity(spark, small, model_path=path).toPandas()
+    loaded = events.recognize_activity(spark, small, model_path=path).toPandas()
+    assert trained.sort_values("date").reset_index(drop=True).equals(loaded.sort_values("date").reset_index(drop=True))
+
+
+def test_profile_presence_writes_detail_tables(spark, small, scratch):
+    from homesignal.plans import presence
+
+    out = os.path.join(scratch, "presence")
+    summary = presence.profile_presence(spark, small, output_dir=out)
+    assert summary.count() > 0
+    for name in ["padded", "daily_presence", "hourly_activity", "presence_correlation", "missing_days"]:
+        assert os.path.isdir(os.path.join(out, name))
