@@ -345,18 +345,31 @@ def detect_events_frozen_scaler(
     model's first axis, and z' is scored directly.  Saved scaler and model are
     loaded when paths are given (and trained there when absent).
     """
+    mean, std = frozen_scaler(spark, root, scaler_path, periods)
+    model = noise_model(spark, root, model_path, periods)
+    monitored = readings(spark, root).where(F.col("ts") < instant(periods.monitored_end))
+    return frozen_scores(monitored, mean, std, model).select(*KEYS, "t2", "event")
+
+
+def frozen_scaler(spark: SparkSession, root: str, scaler_path: str | None = None, periods: Periods = CAMPAIGN) -> tuple[dict, dict]:
+    """Baseline scaler as (mean, std) dicts: loaded from ``scaler_path``, else fitted (and saved there)."""
     scaler = try_read(spark, scaler_path) if scaler_path else None
     if scaler is None:
         scaler = fit_baseline_scaler(spark, root, periods, scaler_path)
-    mean, std = _scaler_dicts(scaler)
-    model = noise_model(spark, root, model_path, periods)
+    return _scaler_dicts(scaler)
+
+
+def frozen_scores(monitored: DataFrame, mean: dict, std: dict, model: NoiseModel, rule: str = "inlier") -> DataFrame:
+    """Smooth, standardize with a fixed scaler, remove drift and score clean monitored readings.
+
+    Nothing here is pooled over the data, so a reading's score depends only
+    on its own unit's readings.
+    """
     mu = np.array([mean[c] for c in CH], dtype=float)
     sd = np.array([std[c] if std[c] is not None else 0.0 for c in CH], dtype=float)
     a = removal_matrix(model) @ np.diag(_inverse(sd))
-    monitored = readings(spark, root).where(F.col("ts") < instant(periods.monitored_end))
     smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
-    scored = rolling_t2(affine(smoothed, CH, a, -a @ mu, CH), CH)
-    return flag_events(scored).select(*KEYS, "t2", "event")
+    return flag_events(rolling_t2(affine(smoothed, CH, a, -a @ mu, CH), CH), rule=rule)
 
 
 def event_hour_profile(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
