@@ -100,3 +100,28 @@ def test_silence_alerts_retract_filled_gaps(spark, small, tmp_path):
     want = gas_quality.sampling_gaps(spark, small)
     cols = ["unit_id", "gap_start", "gap_end", "gap_s"]
     assert keyset(got, cols) == keyset(want, cols)
+
+
+def test_event_detection_stream_equals_batch_scoring(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from homesignal.functions.calendar import instant, utc_date
+    from homesignal.operators.activity import activity_map
+    from homesignal.plans import events
+    from homesignal.plans.refresh import read_maps
+
+    root = str(tmp_path / "landing")
+    files = land(small, "gas_readings", str(tmp_path), 3, "received_at")
+    model = events.noise_model(spark, small)
+    mean, std = events.frozen_scaler(spark, small)
+    state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
+    deliver(files[:1], root, "gas_readings")
+    jobs.start_event_detection(spark, root, state, ck, model, mean, std, max_files_per_trigger=1)
+    deliver(files[1:], root, "gas_readings")
+    jobs.start_event_detection(spark, root, state, ck, model, mean, std, max_files_per_trigger=1)
+    got = read_maps(spark, f"{state}/maps")
+    scored = events.detect_events_frozen_scaler(spark, small)
+    period = scored.where((F.col("ts") >= instant("2026-01-12")) & (utc_date("ts") <= F.lit("2026-02-07").cast("date")))
+    want = activity_map(period, by=["unit_id"])
+    cols = ["unit_id", "date", *[f"h{h:02d}" for h in range(24)]]
+    assert keyset(got, cols) == keyset(want, cols)
