@@ -108,3 +108,26 @@ def test_profile_presence_writes_detail_tables(spark, small, scratch):
     assert summary.count() > 0
     for name in ["padded", "daily_presence", "hourly_activity", "presence_correlation", "missing_days"]:
         assert os.path.isdir(os.path.join(out, name))
+
+
+def test_results_do_not_depend_on_chunking_or_partitions(spark, small):
+    from homesignal.operators.hotelling import rolling_t2
+    from homesignal.operators.smoothing import rolling_median
+
+    r = events.readings(spark, small).select(*events.KEYS, *events.CH)
+
+    def smoothed(chunk):
+        return {row.reading_id: tuple(row[c] for c in events.CH) for row in rolling_median(r, events.CH, chunk_rows=chunk).collect()}
+
+    assert smoothed(64) == smoothed(4096)
+    complete = r.dropna(subset=events.CH)
+    a = {x.reading_id: x.t2 for x in rolling_t2(complete, events.CH, chunk_rows=400).collect()}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = {x.reading_id: x.t2 for x in rolling_t2(complete.repartition(5), events.CH, chunk_rows=4096).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert a.keys() == b.keys()
+    assert all((a[k] is None) == (b[k] is None) for k in a)
+    assert all(a[k] is None or a[k] == pytest.approx(b[k], rel=1e-10) for k in a)
