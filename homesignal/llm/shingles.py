@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashing of text batches with NumPy.
 
-A word is a maximal run of characters other than space and the ASCII controls
-from tab to carriage return.  The words of a whole batch are hashed together:
+A word is a maximal run of bytes that aren't separators: by default other than
+space and the ASCII controls from tab to carriage return.  The words of a whole batch are hashed together:
 a prefix sum of byte values times powers of an odd base gives every word's
 polynomial hash modulo 2**64 by one subtraction, so no Python code runs per
 word and the cost is linear in the bytes, however long a text is.
@@ -15,9 +15,9 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BLOCK = 1 << 22
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+_BLOCK = 1 << 18
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -39,13 +39,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(data: bytes) -> np.ndarray:
+def word_hashes(data: bytes, separators: np.ndarray = SPACE) -> np.ndarray:
     """The 64-bit hash of every word of UTF-8 text, in order."""
     if not data:
         return np.empty(0, dtype=np.uint64)
     raw = np.frombuffer(data, dtype=np.uint8)
     space = np.ones(len(raw) + 2, dtype=bool)
-    space[1:-1] = _SPACE[raw]
+    space[1:-1] = separators[raw]
     turns = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = turns[::2], turns[1::2]
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
@@ -64,31 +64,34 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def texts_words(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+def texts_words(
+    texts: Sequence[str | None], separators: np.ndarray = SPACE, fold: bytes | None = None
+) -> Iterator[np.ndarray]:
     """The word hashes of each text; a null text has none.
 
-    Short texts are joined into blocks of a few megabytes and hashed at once.
+    ``fold`` maps each byte to another first; a line feed must separate words.
+    Short texts are joined into blocks that fit the processor cache and hashed at once.
     """
     block: list[bytes] = []
     size = 0
     for text in texts:
-        data = (text or "").encode("utf-8", "surrogatepass")
+        data = (text or "").encode("utf-8", "surrogatepass").translate(fold)
         if block and size + len(data) > _BLOCK:
-            yield from _block_words(block)
+            yield from _block_words(block, separators)
             block, size = [], 0
         block.append(data)
         size += len(data) + 1
-    yield from _block_words(block)
+    yield from _block_words(block, separators)
 
 
-def _block_words(block: list[bytes]) -> Iterator[np.ndarray]:
+def _block_words(block: list[bytes], separators: np.ndarray) -> Iterator[np.ndarray]:
     if not block:
         return
     data = b"\n".join(block)
-    words = word_hashes(data)
+    words = word_hashes(data, separators)
     raw = np.frombuffer(data, dtype=np.uint8)
     space = np.ones(len(raw) + 1, dtype=bool)
-    space[1:] = _SPACE[raw]
+    space[1:] = separators[raw]
     starts = np.flatnonzero(space[:-1] & ~space[1:])
     ends = np.cumsum([len(x) + 1 for x in block])
     cuts = np.searchsorted(starts, ends)
