@@ -17,10 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.llm.tables import read
+from homesignal.llm.tables import fold, read
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -176,11 +176,6 @@ def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     return docs.select(*others, _predictor(net)("text").alias("predicted_language")).select(*others, "predicted_language.*")
 
 
-def fold(parts: int) -> Column:
-    """A document's fold, by the CRC-32 of its number as text."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(0)) % parts
-
-
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document; a quarter is held out of training."""
     docs = read(spark, root, "documents").withColumn("held_out", fold(4) == 2)
