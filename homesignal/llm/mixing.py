@@ -157,7 +157,7 @@ def _sizes(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix with their ``copies``; those taken never are left out."""
     units = _sizes(docs).groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
-    taken = plan_mix(units).where("copies > 0").alias("t")
+    taken = plan_mix(units).where("copies > 0").hint("merge").alias("t")
     same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source"))
     others = [F.col(f"d.{name}") for name in docs.columns if name != "copies"]
     return docs.alias("d").join(taken, same).select(*others, "t.copies")

@@ -189,7 +189,8 @@ def link_documents(
     chosen = materialize(chosen.select("b.band", "b.value", "n"), "buckets")
     members = materialize(spread.join(chosen, ["band", "value"]).join(classes, "key"), "bucket-members")
 
-    wanted = members.select(F.col("first_id").alias("doc_id")).distinct()
+    # The ids grow with the documents: they are merged, never broadcast.
+    wanted = members.select(F.col("first_id").alias("doc_id")).distinct().hint("merge")
     sets = texts.join(wanted, "doc_id", "left_semi").mapInPandas(_sets(width), "key binary, hashes array<long>")
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = members.withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int"))
@@ -221,7 +222,7 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     A row that repeats another in ``doc_id`` and text is a copy, too.
     """
     linked = link_documents(docs)
-    extra = linked.where("doc_id != class_id").select("doc_id").distinct()
+    extra = linked.where("doc_id != class_id").select("doc_id").distinct().hint("merge")
     columns = docs.columns
     kept = docs.join(extra, "doc_id", "left_anti").withColumn("text_digest", F.md5("text"))
     return kept.dropDuplicates(["doc_id", "text_digest"]).select(*columns)
