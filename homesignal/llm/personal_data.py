@@ -146,7 +146,11 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
 
 
 SPAN = "start: int, kind: int, end: int"
-_scanned = F.pandas_udf(_scan, f"strict array<struct<{SPAN}>>, digest string, wide array<struct<{SPAN}, pattern: int>>")
+SCANNED = f"strict array<struct<{SPAN}>>, digest string, wide array<struct<{SPAN}, pattern: int>>"
+
+
+def _scanned(text: str) -> Column:
+    return F.pandas_udf(_scan, SCANNED)(text)
 
 
 def estimate_reliability(votes: np.ndarray, count: np.ndarray, rounds: int = 50) -> np.ndarray:

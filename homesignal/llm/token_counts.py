@@ -12,10 +12,13 @@ Null texts count as empty and have no tokens.  Repeated texts share one entry.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import regex
 from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +29,52 @@ from homesignal.plans.workspace import scratch_path
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
 MAX_TOKENS = 512
+KNOWN_PIECES = 500_000
 _loaded: dict[str, object] = {}
 
+#: How byte-level tokenizers cut a text before they merge within the pieces.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Characters that regular expression engines class differently.
+_DOUBTFUL = re.compile(r"[\x1c-\x1f\x85\u180e\u200b\ufeff]")
+
+
+class PieceCounts(dict):
+    """The number of tokens of each piece, encoded by the library when first seen."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, piece: str) -> int:
+        if len(self) >= KNOWN_PIECES:
+            self.clear()
+        self[piece] = count = len(self.model.encode(piece, add_special_tokens=False))
+        return count
+
+
+def piecewise(model) -> Callable[[list[str]], list[int]] | None:
+    """A count by pieces for tokenizers whose tokens never cross them, else None.
+
+    Words repeat far more often than texts, so this encodes much less.  Texts
+    with the string of an added token or a doubtful character go through the
+    library whole.
+    """
+    config = json.loads(model.to_str())
+    split = config["pre_tokenizer"] or {}
+    if config["normalizer"] or config["model"]["type"] != "BPE" or split.get("type") != "ByteLevel":
+        return None
+    if split["add_prefix_space"] or not split["use_regex"]:
+        return None
+    whole = re.compile("|".join([_DOUBTFUL.pattern, *(re.escape(t["content"]) for t in config["added_tokens"])]))
+    known = PieceCounts(model)
+
+    def count(text: str) -> int:
+        if whole.search(text):
+            return len(model.encode(text, add_special_tokens=False))
+        return sum(map(known.__getitem__, _PIECES.findall(text)))
+
+    return lambda texts: [count(text) for text in texts]
+
 
 def _encoder(name: str, version: str):
     """The number of tokens of each text, by the library that the file is for."""
@@ -45,7 +92,9 @@ def _encoder(name: str, version: str):
             model = Tokenizer.from_file(path)
             model.no_truncation()
             model.no_padding()
-            _loaded[version] = lambda texts: [len(x) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+            _loaded[version] = piecewise(model) or (
+                lambda texts: [len(x) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+            )
     return _loaded[version]
 
 
