@@ -96,9 +96,10 @@ def fit_noise_models_by(df: DataFrame, channels: Sequence[str], by: str, min_row
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, row in pdf.iterrows():
+        # The key is read from its own column: a row of mixed numbers is all floats.
+        for key, (_, row) in zip(pdf[by].tolist(), pdf.drop(columns=by).iterrows()):
             model = NoiseModel.from_correlation(channels, moments_from_row(row, channels).correlation())
-            out += [(int(row[by]), *r) for r in model.rows()]
+            out += [(key, *r) for r in model.rows()]
         return pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return stats.groupBy(by).applyInPandas(solve, schema)

@@ -73,7 +73,7 @@ def binned_pair_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10
             binned.append(F.when(F.col(c).isNotNull(), F.lit(1)))
         else:
             b = F.floor(F.lit(float(bins)) * (F.col(c) - F.lit(float(lo))) / F.lit(float(hi - lo))).cast("int") + 1
-            binned.append(F.least(b, F.lit(bins)))
+            binned.append(F.when(b > bins, F.lit(bins)).otherwise(b))
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     base = (bins + 1) ** 2
     codes = F.array_compact(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from homesignal.functions.calendar import MICROS_PER_SECOND, utc_date, utc_hour
 from homesignal.functions.values import flag_sum
-from homesignal.operators.joins import broadcast_if_small
 from homesignal.plans import events
 from homesignal.plans.presence import DISTINCT_FRAMES_SQL, UTC_DAY, frames
 from homesignal.sources import tables
@@ -63,8 +62,8 @@ def site_daily_activity(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("unit_id", utc_date("ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("frames"), F.count_if(flag_sum(ROOMS) > 0).alias("active_frames"))
     )
-    unit_sites = broadcast_if_small(tables.units(spark, root).select("unit_id", "site_id"))
-    site_names = broadcast_if_small(tables.sites(spark, root).select("site_id", "site_name"))
+    unit_sites = tables.units(spark, root).select("unit_id", "site_id")
+    site_names = tables.sites(spark, root).select("site_id", "site_name")
     return (
         per_unit_day.join(unit_sites, "unit_id")
         .join(site_names, "site_id")
@@ -133,6 +132,7 @@ def event_room_attribution(spark: SparkSession, root: str, model_path: str | Non
     """
     bucket_us = reach_s * MICROS_PER_SECOND
     ev = events.detect_events(spark, root, model_path).where(F.col("event") == 1).select("unit_id", "reading_id", "ts")
+    ev = ev.checkpoint()  # used three times below; scoring runs once
     ev_b = F.floor(F.unix_micros("ts") / bucket_us)
     probes = ev.withColumn("bucket", F.explode(F.array(ev_b, ev_b - 1)))
     f = frames(spark, root).select("unit_id", F.col("ts").alias("frame_ts"), *ROOMS)
@@ -174,7 +174,7 @@ def unit_daily_report(spark: SparkSession, root: str, model_path: str | None = N
             F.count_distinct(F.when(active, utc_hour("ts"))).alias("active_hours"),
         )
     )
-    registered = broadcast_if_small(tables.units(spark, root).select("unit_id", "unit_code"))
+    registered = tables.units(spark, root).select("unit_id", "unit_code")
     both = gas.join(motion, ["unit_id", "day"], "full").join(registered, "unit_id")
     return both.select(
         "unit_id",

@@ -273,9 +273,7 @@ def recognize_activity_outlier_rule(spark: SparkSession, root: str, model_path:
 
 def quick_activity_map(spark: SparkSession, root: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """Minimum slice without a noise model: smooth, score unscaled, count events per date and hour."""
-    monitored = readings(spark, root).where(F.col("ts") < instant(periods.monitored_end))
-    smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
-    labelled = flag_events(rolling_t2(smoothed, CH))
+    labelled = flag_events(rolling_t2(smoothed_monitored(spark, root, periods).rows, CH))
     return activity_map(_report_rows(labelled, periods))
 
 

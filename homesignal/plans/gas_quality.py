@@ -15,7 +15,6 @@ from homesignal.functions.calendar import instant, seconds_between, utc_date
 from homesignal.functions.values import any_null
 from homesignal.operators.coverage import gaps, missing_days, time_coverage
 from homesignal.operators.deliveries import clean_readings, earliest_delivery, latest_delivery
-from homesignal.operators.joins import broadcast_if_small
 from homesignal.operators.ordering import first_n
 from homesignal.operators.profiles import approx_quantiles, binned_pair_histograms, null_profile, pairwise_correlation
 from homesignal.plans.settings import CAMPAIGN, Periods
@@ -164,7 +163,7 @@ WHERE gap_s > 1800
 
 def _catalog_bounds(spark: SparkSession, root: str) -> dict[str, tuple[float, float]]:
     """Valid range per channel from the channel catalogue (a fixed dimension of a few rows)."""
-    rows = tables.channel_catalog(spark, root).limit(10_000).collect()
+    rows = tables.channel_catalog(spark, root).collect()
     return {r["channel"]: (r["valid_min"], r["valid_max"]) for r in rows}
 
 
@@ -312,7 +311,7 @@ def validate_gas_readings(
     """
     bounds = _catalog_bounds(spark, root)
     r = clean_readings(tables.gas_readings(spark, root), columns=["reading_id", "unit_id", "ts", *CH])
-    known = broadcast_if_small(tables.units(spark, root).select("unit_id").distinct().withColumn("_known", F.lit(True)))
+    known = tables.units(spark, root).select("unit_id").distinct().withColumn("_known", F.lit(True))
     out_of_range = F.lit(False)
     for c, (lo, hi) in bounds.items():
         if c in CH:

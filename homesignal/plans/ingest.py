@@ -1,8 +1,9 @@
 """Loading delivered rows into clean, date-partitioned tables.
 
-Writes use dynamic partition overwrite: a re-run, or a run resumed after a
-stop, replaces exactly the partitions it produces, so rows are neither lost
-nor duplicated.
+The readings and presence tables are written whole: a re-run replaces them, so a
+reading that a later delivery moved to another day leaves no row behind.  The
+keyed store replaces single batches.  Days and batches are spread over as many
+files as their size asks for.
 """
 
 from __future__ import annotations
@@ -17,11 +18,16 @@ from homesignal.plans.workspace import scratch_path
 from homesignal.sources import tables
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], whole: bool = True) -> None:
+    """Write a partitioned table; with ``whole`` its other partitions go.
+
+    Rebalancing gathers small partitions and splits large ones, so no task
+    holds a whole day of all homes.
+    """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
@@ -98,7 +104,7 @@ def upsert_batches(
     for i in range(0, len(ids), batches_per_job):
         group = ids[i : i + batches_per_job]
         part = pending.where(F.col(batch_col).between(group[0], group[-1])).withColumnRenamed(batch_col, "batch")
-        _overwrite_partitions(part, f"{store_path}/deliveries", ["batch"])
+        _overwrite_partitions(part, f"{store_path}/deliveries", ["batch"], whole=False)
         spark.createDataFrame([(group[-1],)], "batch long").write.mode("append").parquet(f"{store_path}/_commits")
 
 
