@@ -59,9 +59,3 @@ def to_utc_datetime(value: str | _dt.datetime | _dt.date) -> _dt.datetime:
     if value.tzinfo is None:
         value = value.replace(tzinfo=_dt.timezone.utc)
     return value
-
-
-def day_literal(value: str | _dt.date) -> Column:
-    if isinstance(value, str):
-        value = _dt.date.fromisoformat(value)
-    return F.lit(value)

@@ -37,13 +37,6 @@ def activity_map(labelled: DataFrame, by: Sequence[str] = (), ts: str = "ts", ev
     )
 
 
-def hourly_map_from_counts(hourly: DataFrame, by: Sequence[str] = (), value: str = "n_events") -> DataFrame:
-    """Pivot per-hour counts (``date``, ``hour``, value) into h00..h23 columns."""
-    return hourly.groupBy(*by, "date").agg(
-        *[F.coalesce(F.sum(F.when(F.col("hour") == h, F.col(value))), F.lit(0)).cast("long").alias(name) for h, name in zip(HOURS, HOUR_COLUMNS)]
-    )
-
-
 def hourly_flag_activity(frames: DataFrame, rooms: Sequence[str], by: Sequence[str] = ("unit_id",), ts: str = "ts") -> DataFrame:
     """Per key, UTC date and hour with a frame: summed room flags and row count."""
     return frames.groupBy(*by, utc_date(ts).alias("date"), utc_hour(ts).alias("hour")).agg(

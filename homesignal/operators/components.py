@@ -8,7 +8,7 @@ positive, which makes saved models reproducible.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,6 +105,27 @@ def fit_noise_models_by(df: DataFrame, channels: Sequence[str], by: str, min_row
     return stats.groupBy(by).applyInPandas(solve, schema)
 
 
+def captured_variance_by(df: DataFrame, model: NoiseModel, by: str) -> DataFrame:
+    """Share of each key's standardized variance along the model's first axis, and the most any axis could hold.
+
+    Both shares are null for a single row and where no channel varies.
+    """
+    channels, axis = list(model.channels), model.axis(1)
+    stats = df.groupBy(by).agg(*moment_columns(channels))
+
+    def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in parts:
+            shares = []
+            for _, row in pdf.drop(columns=by).iterrows():
+                corr = moments_from_row(row.where(row.notna(), None), channels).correlation()
+                total = np.trace(corr)
+                shares.append((axis @ corr @ axis / total, np.linalg.eigvalsh(corr)[-1] / total) if total > 0 else (None, None))
+            found = pd.DataFrame(shares, columns=["shared_share", "own_share"], dtype="float64")
+            yield pd.concat([pdf[[by, "n"]].reset_index(drop=True), found], axis=1)
+
+    return stats.mapInPandas(measure, f"{by} long, n long, shared_share double, own_share double")
+
+
 def component_scores(df: DataFrame, model: NoiseModel, prefix: str = "pc") -> DataFrame:
     """Scores s = zV of standardized channels, no further centring."""
     v = model.loadings

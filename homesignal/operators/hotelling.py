@@ -32,6 +32,7 @@ from homesignal.operators.ordering import number_rows, overlapping_chunks
 HISTORY_ROWS = 360
 COMPONENTS = 2
 DEGENERATE_RATIO = 1e-12
+INLIER_LIMIT = 1.0
 # Hotelling limit for a new observation, history 360, 2 components, alpha 0.05,
 # as published to four decimals: (W² - 1)/W * (alpha^(-2/(W-2)) - 1) = 6.0756.
 OUTLIER_LIMIT = 6.0756
@@ -153,7 +154,7 @@ def flag_events(
     ``warmup_label``; rows with a null score get 0.
     """
     if rule == "inlier":
-        lim = 1.0 if limit is None else limit
+        lim = INLIER_LIMIT if limit is None else limit
         hit = F.col("t2") < lim
     elif rule == "outlier":
         lim = OUTLIER_LIMIT if limit is None else limit

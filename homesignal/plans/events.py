@@ -11,7 +11,7 @@ The main job turns raw readings into a date x hour map of detected activity:
    previous 360 readings with a two-component Hotelling T²;
 6. label events and count them per UTC date and hour.
 
-Smoothed rows are checkpointed once and reused by the moment aggregate and
+Smoothed rows are written once and reused by the moment aggregate and
 the scoring pass.  Pooled moments are the only data that reach the driver.
 """
 
@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from homesignal.functions.calendar import instant
 from homesignal.functions.values import any_null
 from homesignal.operators.activity import activity_map, hourly_events as hourly_event_counts
-from homesignal.operators.components import NoiseModel, component_scores, fit_noise_model, removal_matrix
+from homesignal.operators.components import NoiseModel, captured_variance_by, component_scores, fit_noise_model, removal_matrix
 from homesignal.operators.deliveries import clean_readings
 from homesignal.operators.hotelling import HISTORY_ROWS, flag_events, rolling_t2
 from homesignal.operators.scaling import Moments, affine, pooled_moments, scaler_frame, standardize
 from homesignal.operators.smoothing import daily_rolling_median, rolling_median
 from homesignal.plans.settings import CAMPAIGN, Periods
-from homesignal.plans.workspace import checkpoint_root
+from homesignal.plans.workspace import materialize
 from homesignal.sources import tables
 from homesignal.sources.models import load_model, save_model, save_table, try_read
 from homesignal.sources.schemas import GAS_CHANNELS
@@ -115,11 +115,22 @@ def train_noise_model(spark: SparkSession, root: str, model_path: str | None = N
     return model.to_frame(spark)
 
 
+def noise_model_fit_per_unit(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
+    """How much of each home's own empty-home drift the shared model's first axis captures.
+
+    ``own_share`` is the most any single direction could capture in that home;
+    a ``shared_share`` far below it means that the home needs a model of its own.
+    """
+    base = materialize(_complete(baseline_daily_median(spark, root, periods)), "baseline")
+    model = load_model(spark, model_path, CH) if model_path is not None else None
+    return captured_variance_by(base, model or fit_noise_model(base, CH), "unit_id")
+
+
 # ---------------------------------------------------------------- correction
 
 
 class Smoothed:
-    """Smoothed complete monitored rows (checkpointed once) and their pooled moments."""
+    """Smoothed complete monitored rows (written once) and their pooled moments."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
@@ -132,14 +143,13 @@ class Smoothed:
 def smoothed_monitored(spark: SparkSession, root: str, periods: Periods = CAMPAIGN) -> Smoothed:
     """Monitored readings smoothed per unit; rows with a null smoothed channel dropped.
 
-    The result is checkpointed to the shared checkpoint folder: the moment
-    aggregate and the scoring pass both read it, and it cuts the lineage of
-    the dedup, numbering and window stages.
+    The result is written to the shared scratch folder: the moment aggregate
+    and the scoring pass both read it, and neither repeats the dedup, numbering
+    and window stages.
     """
     monitored = readings(spark, root).where(F.col("ts") < instant(periods.monitored_end))
     smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
-    checkpoint_root(spark)
-    return Smoothed(smoothed.checkpoint(eager=True))
+    return Smoothed(materialize(smoothed, "smoothed"))
 
 
 def _inverse(sd: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from homesignal.operators.deliveries import distinct_frames, latest_delivery
 from homesignal.plans.gas_quality import validate_gas_readings
 from homesignal.plans.workspace import scratch_path
 from homesignal.sources import tables
+from homesignal.sources.schemas import HOME_EXPORT
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], whole: bool = True) -> None:
@@ -60,6 +61,15 @@ def ingest_presence_readings(spark: SparkSession, root: str, output_path: str |
     return clean
 
 
+def import_home_exports(spark: SparkSession, exports: str, output_path: str) -> DataFrame:
+    """Stack the CSV exports of all homes into one readings table, row for row.
+
+    Nothing is filtered or merged: repeated deliveries and faulty values stay.
+    """
+    tables.home_exports(spark, exports).write.mode("errorifexists").parquet(output_path)
+    return spark.read.schema(HOME_EXPORT).parquet(output_path)
+
+
 # ---------------------------------------------------------------- keyed store
 
 

@@ -33,6 +33,16 @@ GAS_READINGS = StructType(
     ]
 )
 
+# Readings as exported per home; the key comes from the folder of the export.
+HOME_EXPORT = StructType(
+    [
+        StructField("unit_id", LongType()),
+        StructField("ts", TimestampType()),
+        *[StructField(c, DoubleType()) for c in GAS_CHANNELS],
+    ]
+)
+EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 PRESENCE_READINGS = StructType(
     [
         StructField("unit_id", LongType()),

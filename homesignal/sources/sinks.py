@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
 
-from homesignal.sources.schemas import GAS_CHANNELS
+from homesignal.sources.schemas import EXPORT_TIME_FORMAT, GAS_CHANNELS
 
 LABELLED_SCHEMA = StructType(
     [
@@ -31,7 +31,7 @@ def write_csv_ordered(df: DataFrame, path: str, order: Sequence[str]) -> None:
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("header", True)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timestampFormat", EXPORT_TIME_FORMAT)
         .csv(path)
     )
 
@@ -39,11 +39,7 @@ def write_csv_ordered(df: DataFrame, path: str, order: Sequence[str]) -> None:
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", True)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timestampFormat", EXPORT_TIME_FORMAT)
         .schema(LABELLED_SCHEMA)
         .csv(path)
     )
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
-    df.write.mode(mode).partitionBy(*partition_by).parquet(path)

@@ -8,10 +8,13 @@ pushdown reach the Parquet scan and no job pays for schema inference.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from homesignal.sources.schemas import TABLES
+from homesignal.sources.schemas import EXPORT_TIME_FORMAT, HOME_EXPORT, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -47,9 +50,34 @@ def channel_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "channel_catalog")
 
 
-def read_readings_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read headed CSV readings; types are inferred only when no schema is given."""
-    reader = spark.read.option("header", True)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+def home_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Headed CSV exports of single homes, stacked under their unit keys.
+
+    The files of a home lie below ``unit_id=<key>``, as they do not name it
+    themselves.  Columns are matched by header name, in whatever order a file has
+    them; other columns are left out.  Files with the same header are read
+    together, so the number of scans follows the number of layouts, not of homes.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    is_header = F.array_contains(F.split(F.translate("value", '"', ""), ","), "ts")
+    layouts = (
+        lines.where(is_header)
+        .select("value", F.col("_metadata.file_path").alias("file"))
+        .groupBy("value")
+        .agg(F.collect_set("file").alias("files"))
+        .collect()
+    )
+    read = {f.name: f for f in HOME_EXPORT.fields if f.name != "unit_id"}
+    out = spark.createDataFrame([], HOME_EXPORT)
+    for layout in layouts:
+        header = [c.strip('"') for c in layout["value"].split(",")]
+        schema = StructType([read.get(c, StructField(f"_{i}", StringType())) for i, c in enumerate(header)])
+        homes = (
+            spark.read.option("header", True)
+            .option("basePath", folder)
+            .option("timestampFormat", EXPORT_TIME_FORMAT)
+            .schema(schema.add("unit_id", LongType()))
+            .csv([unquote(f) for f in layout["files"]])
+        )
+        out = out.unionByName(homes.select(*HOME_EXPORT.names))
+    return out

@@ -10,11 +10,13 @@ import pandas as pd
 TABLES = ["gas_readings", "presence_readings", "units", "unit_absences", "sites", "channel_catalog"]
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+def duck(root: str, sql: str, **frames: pd.DataFrame) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for name, frame in frames.items():
+        con.register(name, frame)
     return con.execute(sql).df()
 
 
@@ -59,9 +61,9 @@ def spark_rows(sdf) -> tuple[list, list]:
     return cols, sorted(recs, key=lambda r: tuple((x is None, str(type(x)), x) for x in r))
 
 
-def assert_same(sdf, root: str, sql: str):
+def assert_same(sdf, root: str, sql: str, **frames: pd.DataFrame):
     cols, got = spark_rows(sdf)
-    want = rows(duck(root, sql), cols)
+    want = rows(duck(root, sql, **frames), cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"

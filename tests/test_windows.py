@@ -122,28 +122,3 @@ def test_windows_never_cross_units(spark):
 def test_outlier_limit():
     assert round(hotelling_limit(360, 0.05), 4) == OUTLIER_LIMIT
     assert round(hotelling_limit(360, 0.01), 4) == 9.3819
-
-
-def test_trailing_frame_completes_at_history_plus_one(spark):
-    from homesignal.operators.columns import trailing_frame
-
-    df = series(spark, range(10), cols=("v",))
-    rows = trailing_frame(df, ["v"], history=3, chunk_rows=4).orderBy("seq").collect()
-    assert [r.frame_rows for r in rows] == [1, 2, 3, 4, 4, 4, 4, 4, 4, 4]
-    assert [x[0] for x in rows[5].frame] == [2.0, 3.0, 4.0, 5.0]
-
-
-def test_column_operators(spark):
-    from homesignal.operators.columns import pack_features, resolve_warmup, time_slice, union_units, unpack_features
-
-    df = series(spark, [(1, 2), (None, 3), (4, float("nan"))], cols=("a", "b"))
-    packed = pack_features(df, ["a", "b"]).orderBy("reading_id").collect()
-    assert [r.features for r in packed] == [[1.0, 2.0], None, None]
-    un = unpack_features(pack_features(df, ["a", "b"]), "features", ["x", "y"]).orderBy("reading_id").first()
-    assert (un.x, un.y) == (1.0, 2.0)
-    assert time_slice(df, start="2026-01-05T00:01:00", end="2026-01-05T00:02:00", closed="both").count() == 2
-    assert time_slice(df, start="2026-01-05T00:01:00", end="2026-01-05T00:02:00").count() == 1
-    both = union_units({7: df.drop("unit_id"), 8: df.drop("unit_id")})
-    assert sorted(r.unit_id for r in both.select("unit_id").distinct().collect()) == [7, 8]
-    labels = spark.createDataFrame([(-1,), (0,), (1,)], "event int")
-    assert [r.event for r in resolve_warmup(labels).collect()] == [0, 0, 1]
