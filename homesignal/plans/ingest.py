@@ -17,19 +17,21 @@ from homesignal.plans.gas_quality import validate_gas_readings
 from homesignal.plans.workspace import scratch_path
 from homesignal.sources import tables
 from homesignal.sources.schemas import HOME_EXPORT
+from homesignal.streaming.keyed_log import KeyedLog
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], whole: bool = True) -> None:
-    """Write a partitioned table; with ``whole`` its other partitions go.
+def _write_by_day(df: DataFrame, path: str) -> None:
+    """Replace a table partitioned by the UTC date of ``ts``.
 
     Rebalancing gathers small partitions and splits large ones, so no task
     holds a whole day of all homes.
     """
     (
-        df.hint("rebalance", *partition_by)
+        df.withColumn("day", utc_date("ts"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy(*partition_by)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("day")
         .parquet(path)
     )
 
@@ -45,7 +47,7 @@ def ingest_gas_readings(
     """
     clean = latest_delivery(tables.gas_readings(spark, root))
     if output_path is not None:
-        _overwrite_partitions(clean.withColumn("day", utc_date("ts")), output_path, ["day"])
+        _write_by_day(clean, output_path)
         clean = spark.read.schema(clean.schema.add("day", "date")).parquet(output_path).drop("day")
     if quarantine_path is not None:
         validate_gas_readings(spark, root, quarantine_path=quarantine_path)
@@ -56,7 +58,7 @@ def ingest_presence_readings(spark: SparkSession, root: str, output_path: str |
     """Distinct motion frames, all columns unchanged; written partitioned by UTC date when asked."""
     clean = distinct_frames(tables.presence_readings(spark, root))
     if output_path is not None:
-        _overwrite_partitions(clean.withColumn("day", utc_date("ts")), output_path, ["day"])
+        _write_by_day(clean, output_path)
         clean = spark.read.schema(clean.schema.add("day", "date")).parquet(output_path).drop("day")
     return clean
 
@@ -73,57 +75,26 @@ def import_home_exports(spark: SparkSession, exports: str, output_path: str) ->
 # ---------------------------------------------------------------- keyed store
 
 
-def committed_batches(spark: SparkSession, store_path: str) -> int | None:
-    """Highest batch recorded as committed in the store's commit log, or None."""
-    from homesignal.sources.models import try_read
-
-    log = try_read(spark, f"{store_path}/_commits")
-    if log is None:
-        return None
-    return log.agg(F.max("batch")).collect()[0][0]
-
-
-def read_store(spark: SparkSession, store_path: str, key: str = "reading_id", version: str = "received_at") -> DataFrame:
-    """Current rows of a keyed store: the latest version per key over committed batches."""
-    last = committed_batches(spark, store_path)
-    log = spark.read.parquet(f"{store_path}/deliveries")
-    if last is None:
-        return latest_delivery(log.limit(0).drop("batch"), key, version)
-    return latest_delivery(log.where(F.col("batch") <= last).drop("batch"), key, version)
-
-
-def upsert_batches(
-    spark: SparkSession,
-    deliveries: DataFrame,
-    store_path: str,
-    batch_col: str,
-    batches_per_job: int = 256,
-) -> None:
-    """Merge deliveries into the store batch by batch, oldest first.
-
-    Each batch lands as its own partition of the delivery log (replaying a
-    batch overwrites it with the same rows) and is then recorded in the
-    commit log; readers see the latest version per key over committed
-    batches, so a later delivery replaces an earlier one whatever the batch
-    size.  A restart resumes at the first uncommitted batch.  Several batches
-    are written per Spark job to amortise job start-up.
+def upsert_batches(store: KeyedLog, deliveries: DataFrame, batches_per_job: int = 256) -> None:
+    """Merge deliveries into the store by their ``batch``, oldest first.
+
+    A restart resumes at the first uncommitted batch.  Several batches are
+    written per Spark job to amortise job start-up.
     """
-    start = committed_batches(spark, store_path)
-    pending = deliveries if start is None else deliveries.where(F.col(batch_col) > start)
-    ids = [r[0] for r in pending.select(batch_col).distinct().orderBy(batch_col).collect()]
+    start = store.last_commit()
+    pending = deliveries if start is None else deliveries.where(F.col("batch") > start)
+    ids = [r[0] for r in pending.select("batch").distinct().orderBy("batch").collect()]
     for i in range(0, len(ids), batches_per_job):
         group = ids[i : i + batches_per_job]
-        part = pending.where(F.col(batch_col).between(group[0], group[-1])).withColumnRenamed(batch_col, "batch")
-        _overwrite_partitions(part, f"{store_path}/deliveries", ["batch"], whole=False)
-        spark.createDataFrame([(group[-1],)], "batch long").write.mode("append").parquet(f"{store_path}/_commits")
+        store.write_batches(pending.where(F.col("batch").between(group[0], group[-1])), group[-1])
 
 
 def upsert_gas_store(
     spark: SparkSession, root: str, store_path: str | None = None, batch_hours: int = 1
 ) -> DataFrame:
     """Merge gas deliveries in batches of ``batch_hours`` of received_at into a store keyed by reading_id."""
-    path = store_path or scratch_path(spark, "gas-store")
+    store = KeyedLog(spark, store_path or scratch_path(spark, "gas-store"), ["reading_id"], "received_at")
     g = tables.gas_readings(spark, root)
     batch = F.floor(F.unix_micros("received_at") / (MICROS_PER_HOUR * batch_hours)).cast("long")
-    upsert_batches(spark, g.withColumn("_batch", batch), path, "_batch")
-    return read_store(spark, path)
+    upsert_batches(store, g.withColumn("batch", batch))
+    return store.read()

@@ -9,6 +9,7 @@ import pytest
 from homesignal.plans import gas_quality, ingest, presence
 from homesignal.streaming import jobs
 from homesignal.streaming.keyed_log import KeyedLog
+from tests.compare import assert_same
 
 
 def land(src_root, name, dest_root, parts, order):
@@ -125,3 +126,20 @@ def test_event_detection_stream_equals_batch_scoring(spark, small, tmp_path):
     want = activity_map(period, by=["unit_id"])
     cols = ["unit_id", "date", *[f"h{h:02d}" for h in range(24)]]
     assert keyset(got, cols) == keyset(want, cols)
+
+
+def test_batchwise_store_keeps_latest_and_resumes(spark, data_dir, scratch):
+    from homesignal.plans.ingest import upsert_gas_store
+
+    root = os.path.join(data_dir, "sf0.001")
+    latest = "SELECT reading_id, max(received_at) AS received_at FROM gas_readings GROUP BY 1"
+    for _ in range(2):  # the second run finds every batch committed
+        assert_same(upsert_gas_store(spark, root, scratch + "/store").select("reading_id", "received_at"), root, latest)
+
+
+def test_uncommitted_rows_are_not_read(spark, scratch):
+    log = KeyedLog(spark, scratch + "/log", ["k"], "v")
+    spark.createDataFrame([(1, 1, 0)], "k long, v long, batch long").write.partitionBy("batch").parquet(log.rows_path)
+    assert log.read().count() == 0
+    log.write(spark.createDataFrame([(1, 2)], "k long, v long"), 0)
+    assert [tuple(r) for r in log.read().collect()] == [(1, 2)]
