@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.llm.tables import materialize, read, window_hashes, words
+from homesignal.llm.tables import read, window_hashes, words
+from homesignal.plans.workspace import materialize
 
 WIDTH = 5
 CONTAINMENT = 0.8

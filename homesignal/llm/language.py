@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.llm.tables import fold, read
+from homesignal.llm.tables import fold, fraction_of, read
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -128,8 +128,7 @@ def training_pieces(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> p
     """
     labelled = docs.where("lang is not null and text is not null")
     share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    chosen = labelled.join(share, "lang").where(part < F.col("share"))
+    chosen = labelled.join(share, "lang").where(fraction_of("doc_id") < F.col("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int")
     return chosen.select("lang", F.substring("text", place + 1, F.lit(WINDOW)).alias("text"), "doc_id").toPandas()
 

@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homesignal.llm.tables import materialize, read, words
+from homesignal.llm.tables import read, words
+from homesignal.plans.workspace import materialize
 
 MAX_COPIES = 3
 BLOCK_ROWS = 4000

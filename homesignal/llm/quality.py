@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.llm.tables import SPACES, bind, characters, materialize, read, window_hashes, words
+from homesignal.llm.tables import SPACES, bind, characters, read, window_hashes, words
+from homesignal.plans.workspace import materialize
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"

@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.plans.workspace import scratch_path
-
 SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[ \t-\r]+"
 
@@ -18,17 +16,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back.
-
-    Later steps then restart from files that every executor can read, so a
-    lost executor costs no recomputation of what came before.
-    """
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def words(text: Column) -> Column:
     """The runs of characters between white space, in order; none for null."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
@@ -68,6 +55,11 @@ def window_hashes(tokens: Column, width: int) -> Column:
     return bind(F.transform(tokens, lambda word: F.xxhash64(word)), lambda single: grow(single, single, 1))
 
 
+def fraction_of(*columns: str | Column) -> Column:
+    """A number from 0 to 1 that depends on the columns only, for samples that reruns repeat."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / float(1 << 52)
+
+
 def fold(parts: int) -> Column:
     """A document's fold, by the CRC-32 of its number as text."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(0)) % parts

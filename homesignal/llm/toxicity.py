@@ -25,11 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.llm.tables import fold, materialize, read
+from homesignal.llm.tables import fold, fraction_of, read
+from homesignal.plans.workspace import materialize
 
 PIECE = 5
 ROWS_PER_CLASS = 4000
 MIN_DOCUMENTS = 3
+MIN_SHARE = 0.01
 MIN_ODDS = 3.0
 
 #: Letters that a sign often stands for.
@@ -163,20 +165,20 @@ class ToxicPieces:
 
 
 def train(labelled: DataFrame, model: np.ndarray, per_class: int = ROWS_PER_CLASS) -> ToxicPieces:
-    """Learn toxic pieces from ``text`` and ``toxic`` of labelled documents.
+    """Learn toxic pieces from ``doc_id``, ``text`` and ``toxic`` of labelled documents.
 
-    About ``per_class`` documents of either class are taken by a hash of the
-    text.  Half of them choose the pieces; the other half fit the curve, so that
-    pieces which are toxic by chance don't count for more than they tell.
+    About ``per_class`` documents of either class are drawn by ``doc_id``, so a text
+    with very many copies can't swell the sample, and equal texts count once.  Half
+    of the texts choose the pieces; the other half fit the curve, so that pieces
+    which are toxic by chance don't count for more than they tell.
     """
     counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     if not counts.get(0) or not counts.get(1):
         return ToxicPieces(np.empty(0, dtype=np.int64), np.empty(0))
     share = F.when(F.col("toxic") == 1, per_class / counts[1]).otherwise(per_class / counts[0])
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
     restored = F.pandas_udf(lambda texts: texts.map(restorer(model)), "string")
-    chosen = labelled.where(part < share).select("toxic", restored("text").alias("text"))
-    chosen = materialize(chosen.withColumn("fit", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)) == 0), "labelled")
+    chosen = labelled.where(fraction_of("doc_id") < share).select("toxic", restored("text").alias("text")).distinct()
+    chosen = materialize(chosen.withColumn("fit", fraction_of("text") < 0.5), "labelled")
 
     listed = F.pandas_udf(lambda texts: texts.map(lambda t: np.unique(pieces(t))), "array<long>")
     half = chosen.where(~F.col("fit"))
@@ -185,7 +187,9 @@ def train(labelled: DataFrame, model: np.ndarray, per_class: int = ROWS_PER_CLAS
     )
     size = {row["toxic"]: row["count"] for row in half.groupBy("toxic").count().collect()}
     odds = F.log((F.col("toxic") + 0.5) / (size.get(1, 0) + 1.0)) - F.log((F.col("clean") + 0.5) / (size.get(0, 0) + 1.0))
-    kept = seen.where(F.col("toxic") >= MIN_DOCUMENTS).withColumn("odds", odds).where(F.col("odds") >= MIN_ODDS)
+    # Long texts hold many rare pieces by chance, so a piece must be common in toxic ones.
+    enough = max(MIN_DOCUMENTS, MIN_SHARE * size.get(1, 0))
+    kept = seen.where(F.col("toxic") >= enough).withColumn("odds", odds).where(F.col("odds") >= MIN_ODDS)
     kept = kept.select("piece", "odds").toPandas().sort_values("piece")
     found = ToxicPieces(kept["piece"].to_numpy(dtype=np.int64), kept["odds"].to_numpy(dtype=float))
 
@@ -218,6 +222,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity score of every document; a fifth is held out of training."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     labels = read(spark, root, "labels").where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.where(fold(5) != 0).join(labels, "doc_id").select("text", "toxic").where("text is not null")
+    labelled = docs.where(fold(5) != 0).join(labels, "doc_id").where("text is not null")
     scored = score_toxicity(docs, labelled)
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
