@@ -128,7 +128,8 @@ def training_pieces(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> p
     """
     labelled = docs.where("lang is not null and text is not null")
     share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    chosen = labelled.join(share, "lang").where(fraction_of("doc_id") < F.col("share"))
+    # As many rows as the network has outputs, so texts need no shuffle by language.
+    chosen = labelled.join(F.broadcast(share), "lang").where(fraction_of("doc_id") < F.col("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int")
     return chosen.select("lang", F.substring("text", place + 1, F.lit(WINDOW)).alias("text"), "doc_id").toPandas()
 
