@@ -164,20 +164,23 @@ class ToxicPieces:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.total(text) + self.offset, -30, 30))))
 
 
-def train(labelled: DataFrame, model: np.ndarray, per_class: int = ROWS_PER_CLASS) -> ToxicPieces:
-    """Learn toxic pieces from ``doc_id``, ``text`` and ``toxic`` of labelled documents.
-
-    About ``per_class`` documents of either class are drawn by ``doc_id``, so a text
-    with very many copies can't swell the sample, and equal texts count once.  Half
-    of the texts choose the pieces; the other half fit the curve, so that pieces
-    which are toxic by chance don't count for more than they tell.
+def train(docs: DataFrame, labels: DataFrame, model: np.ndarray, per_class: int = ROWS_PER_CLASS) -> ToxicPieces:
+    """Learn toxic pieces from the texts of ``docs`` and ``labels`` of (doc_id, toxic).
+
+    About ``per_class`` labels of either class are drawn by ``doc_id`` before any
+    text is read, so the sample is small enough to broadcast and texts with very
+    many copies can't swell it; equal texts count once.  Half of the texts choose
+    the pieces; the other half fit the curve, so that pieces which are toxic by
+    chance don't count for more than they tell.
     """
-    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    counts = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     if not counts.get(0) or not counts.get(1):
         return ToxicPieces(np.empty(0, dtype=np.int64), np.empty(0))
     share = F.when(F.col("toxic") == 1, per_class / counts[1]).otherwise(per_class / counts[0])
+    drawn = labels.where(fraction_of("doc_id") < share).select("doc_id", "toxic").distinct()
     restored = F.pandas_udf(lambda texts: texts.map(restorer(model)), "string")
-    chosen = labelled.where(fraction_of("doc_id") < share).select("toxic", restored("text").alias("text")).distinct()
+    labelled = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+    chosen = labelled.select("toxic", restored("text").alias("text")).distinct()
     chosen = materialize(chosen.withColumn("fit", fraction_of("text") < 0.5), "labelled")
 
     listed = F.pandas_udf(lambda texts: texts.map(lambda t: np.unique(pieces(t))), "array<long>")
@@ -204,10 +207,10 @@ def train(labelled: DataFrame, model: np.ndarray, per_class: int = ROWS_PER_CLAS
     return ToxicPieces(found.piece, found.weight, max(slope, 0.0), offset)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1, learned from ``labelled``."""
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with a ``score`` from 0 to 1, learned from those with ``labels``."""
     model = trigram_model(docs)
-    toxic = train(labelled, model)
+    toxic = train(docs, labels, model)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         restore = restorer(model)
@@ -221,7 +224,6 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity score of every document; a fifth is held out of training."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    labels = read(spark, root, "labels").where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.where(fold(5) != 0).join(labels, "doc_id").where("text is not null")
-    scored = score_toxicity(docs, labelled)
+    labels = read(spark, root, "labels").where("toxic in (0, 1)").where(fold(5) != 0)
+    scored = score_toxicity(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

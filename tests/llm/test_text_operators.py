@@ -227,9 +227,10 @@ def test_disguised_insults_are_restored(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     restore = toxicity.restorer(toxicity.trigram_model(docs))
     assert restore("You 1d10t, i d i o t! 4111111111111111") == "you idiot idiot 4111111111111111"
-    labelled = [("you are an idiot today", 1), ("you are a friend today", 0)] * 60
-    labelled = spark.createDataFrame([(i, f"{t} {i}x", y) for i, (t, y) in enumerate(labelled)], "doc_id long, text string, toxic int")
-    asked = table(spark, [(1, "what an 1d10t"), (2, "what a friend"), (3, None), (4, "")])
-    score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, labelled).collect()}
+    known = [("you are an idiot today", 1), ("you are a friend today", 0)] * 60
+    labels = spark.createDataFrame([(100 + i, y) for i, (_, y) in enumerate(known)], "doc_id long, toxic int")
+    known = [(100 + i, f"{t} {i}x") for i, (t, _) in enumerate(known)]
+    asked = table(spark, known + [(1, "what an 1d10t"), (2, "what a friend"), (3, None), (4, "")])
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, labels).collect()}
     assert score[1] > 0.5 > score[2] and score[2] == score[3] == score[4]
-    assert toxicity.score_toxicity(asked, labelled.limit(0)).count() == 4
+    assert toxicity.score_toxicity(asked, labels.limit(0)).count() == 124
