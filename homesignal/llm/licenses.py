@@ -1,10 +1,11 @@
 """Recognise licence notices with a positional index of rare licence words.
 
-The index lists where each word stands in the templates.  In a text only the
-licence words with the highest inverse document frequency are looked up; each
-occurrence proposes an offset between text and template, and offsets that
-several rare words agree on are alignments.  A template is reported if its
-mandatory key phrase stands at the aligned place.
+The index lists where the rarest words of each template, those with the highest
+inverse document frequency, stand in it.  Each occurrence in a text proposes an
+offset between text and template, and offsets that two rare words agree on are
+alignments.  A template is reported if enough of its words and its mandatory key
+phrase stand at the aligned place.  So many words of each template are indexed
+that no such place lacks two of them, whatever else the text holds.
 
 Words are runs of letters, digits and characters beyond ASCII, A to Z in lower
 case.  Null and empty texts have no words.
@@ -48,8 +49,8 @@ TEMPLATES = (
     Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Template("cc0", "dedicated to the public domain under cc0 1 0 universal", "cc0 1 0"),
 )
-RARE_WORDS = 8
 MIN_SHARE = 0.6
+VOTES = 2
 
 _SEPARATORS = np.ones(256, dtype=bool)
 _SEPARATORS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -100,6 +101,13 @@ def _phrase_starts(place: np.ndarray, entry: np.ndarray, phrase: np.ndarray) ->
     return place[:n][here]
 
 
+def _rarest(notice: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """The template's rarest words: as many as may be out of place, and the votes."""
+    present = np.unique(notice)
+    out_of_place = len(notice) - math.ceil(MIN_SHARE * len(notice) - 1e-9)
+    return present[np.argsort(-rarity[present], kind="stable")[: out_of_place + VOTES]]
+
+
 def _scanner(rarity: np.ndarray):
     vocabulary = _vocabulary()
     entries = lambda text: np.searchsorted(vocabulary, _hash(text))
@@ -107,25 +115,23 @@ def _scanner(rarity: np.ndarray):
     notices = [entries(t.notice) for t in TEMPLATES]
     keys = [entries(t.key_phrase) for t in TEMPLATES]
     key_at = [int(_phrase_starts(np.arange(len(n)), n, k)[0]) for n, k in zip(notices, keys)]
-    # Postings sorted by word: template and position.
-    word = np.concatenate(notices)
+    # Postings of the rare words, sorted by word: template and position.
+    places = [np.flatnonzero(np.isin(n, _rarest(n, rarity))) for n in notices]
+    word = np.concatenate([n[at] for n, at in zip(notices, places)])
     order = np.argsort(word, kind="stable")
-    template = np.repeat(np.arange(len(notices)), [len(n) for n in notices])[order]
-    position = np.concatenate([np.arange(len(n)) for n in notices])[order]
+    template = np.repeat(np.arange(len(notices)), [len(at) for at in places])[order]
+    position = np.concatenate(places)[order]
     word = word[order]
 
     def match(place: np.ndarray, entry: np.ndarray) -> dict[str, float]:
         """Labels of the aligned templates with the share of their words in place."""
-        present = np.unique(entry)
-        rare = present[np.argsort(-rarity[present], kind="stable")[:RARE_WORDS]]
-        chosen = np.isin(entry, rare)
-        low, high = np.searchsorted(word, entry[chosen]), np.searchsorted(word, entry[chosen], side="right")
+        low, high = np.searchsorted(word, entry), np.searchsorted(word, entry, side="right")
         length = high - low
         posting = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length) + np.repeat(low, length)
-        offset = np.repeat(place[chosen], length) - position[posting]
+        offset = np.repeat(place, length) - position[posting]
         pairs, votes = np.unique(np.stack([template[posting], offset]), axis=1, return_counts=True)
         found: dict[str, float] = {}
-        for t, shift in pairs[:, votes >= 2].T.tolist():
+        for t, shift in pairs[:, votes >= VOTES].T.tolist():
             at = np.searchsorted(place, shift + np.arange(len(notices[t])))
             at = np.minimum(at, len(place) - 1)
             equal = (place[at] == shift + np.arange(len(notices[t]))) & (entry[at] == notices[t])

@@ -194,6 +194,14 @@ def test_license_notices(spark):
     assert licenses.scan_licenses(table(spark, [])).count() == 0
 
 
+def test_every_notice_of_a_text_is_recognised(spark):
+    notices = [t.notice for t in licenses.TEMPLATES]
+    rows = [(1, f" {prose(0, 20)} ".join(notices)), (2, f"{notices[6]}. Released under the MIT License.")]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(table(spark, rows + [(i, prose(i)) for i in range(3, 9)])).collect()}
+    assert got[1] == ",".join(sorted({t.label for t in licenses.TEMPLATES} | {"cc-by", "gpl"}))
+    assert got[2] == "bsd,mit"
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nsame</p>" * 20
     pages = [(1, "http://a/1", long), (2, "http://a/2 b", None), (3, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", "x" * 3_000_000)]
