@@ -95,10 +95,11 @@ def strict_spans(text: str) -> list[Span]:
 
 def _proposals(text: str) -> Iterator[tuple[int, int, int, bool, bool]]:
     """(start, kind, end, shape vote, gazetteer vote) of what the wide search finds."""
-    if "(at)" in text or "[at]" in text:
+    lowered = text.lower()
+    if "(at)" in lowered or "[at]" in lowered:
         for m in _SPELLED.finditer(text):
             ending = re.split(r"[\W_]+", m[0])[-1].lower()
-            yield m.start(), 0, m.end(), "dot" in m[0] or "." in m[0], ending in MAIL_ENDINGS
+            yield m.start(), 0, m.end(), "dot" in m[0].lower() or "." in m[0], ending in MAIL_ENDINGS
     for m in _NATIONAL.finditer(text):
         yield m.start(), 3, m.end(), m[0][0] == "(" or m[0][3] == m[0][7], "2" <= m[0].lstrip("(")[0] <= "9"
     if "AKIA" in text or "ASIA" in text:

@@ -142,6 +142,13 @@ def test_personal_data_is_redacted(spark):
     assert personal_data.find_personal_data(table(spark, [])).count() == 0
 
 
+def test_spelled_out_addresses_are_found_in_any_case(spark):
+    forms = ["jo (at) example (dot) com", "jo (AT) example (DOT) com", "JO [At] EXAMPLE [Dot] COM"]
+    assert len({personal_data.candidates(f"mail {form} now", [])[0] for form in forms}) == 1
+    got = personal_data.redact(table(spark, [(i, f"mail {form} now") for i, form in enumerate(forms[1:])])).collect()
+    assert {r.text for r in got} == {"mail [EMAIL] now"}
+
+
 def test_unreliable_labelers_lose_weight():
     votes = np.array([[1, 1, 0], [1, 1, 1], [0, 0, 1], [0, 0, 0]], dtype=bool)
     real = personal_data.estimate_reliability(votes, np.array([400.0, 400.0, 400.0, 400.0]))
