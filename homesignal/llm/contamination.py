@@ -10,6 +10,10 @@ smallest shingle hashes (a bottom-k MinHash sketch) that a document holding
 lose n/5 of them, so n/5 + 1 are enough.  The sketch search therefore misses
 nothing; the candidates it finds are verified on the full shingle sets.
 
+Punctuation, quotes, brackets and markup around a word don't belong to it, so an
+item is also found where a document quotes it.  Signs inside a word (``x+1``) and
+operators between blanks (``a - b``) count.
+
 Null texts and texts under five words hold no shingle: as documents they
 contain nothing, as items they are found nowhere.  Rows that share a
 ``doc_id`` are reported once with their best containment.
@@ -20,16 +24,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.llm.tables import read, window_hashes, words
+from homesignal.llm.tables import bind, read, window_hashes, words
 from homesignal.plans.workspace import materialize
 
 WIDTH = 5
 CONTAINMENT = 0.8
 
+_WORD = r"\p{L}\p{M}\p{N}"
+_BLANK = r"\s\p{Z}"
+_STOPS = r"\p{Ps}\p{Pe}\p{Pi}\p{Pf}.,:;!?\u2026\u00a1\u00bf\"'"
+_SIGN = rf"[^{_BLANK}{_WORD}{_STOPS}]"
+#: What separates words besides white space: stops, quotes and brackets anywhere,
+#: other signs at the edge of a word, and the signs of tags and tables next to anything.
+#: The first test only skips the commonest characters quickly.
+AROUND_WORDS = "(?![a-z0-9 ])(?:" + "|".join((
+    rf"[{_STOPS}\p{{Z}}&&[^ ]]+",
+    rf"(?<=[{_WORD}{_STOPS}]){_SIGN}++(?![{_WORD}])",
+    rf"(?<=^|[{_BLANK}{_STOPS}]){_SIGN}++(?=[^{_BLANK}])",
+    r"(?<=\S)[<>|]|[<>|](?=\S)",
+)) + ")"
+
 
 def shingles(text: Column, width: int = WIDTH) -> Column:
-    """The hashes of a text's runs of ``width`` words, ignoring case."""
-    return window_hashes(words(F.lower(text)), width)
+    """The hashes of a text's runs of ``width`` words, ignoring case and punctuation."""
+    return window_hashes(bind(F.regexp_replace(F.lower(text), AROUND_WORDS, " "), words), width)
 
 
 def item_sketches(items: DataFrame, width: int = WIDTH, containment: float = CONTAINMENT) -> DataFrame:

@@ -102,6 +102,16 @@ def test_benchmark_items_are_found_by_containment(spark):
     assert contamination.find_items(table(spark), items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_in_quotes_and_markup(spark):
+    item = "What is the name of the capital city of France?"
+    forms = ['"{}"', "({})", "<b>{}</b>", "**{}**", "\u201c{}\u201d", "[{}](http://a/b)", "\u00ab\u00a0{}\u00a0\u00bb", '{{"q":"{}"}}', "|{}|", "- _{}_,"]
+    rows = [(i, f"{prose(0, 30)} {form.format(item)} {prose(50, 30)}") for i, form in enumerate(forms)]
+    rows += [(90, f"{prose(0, 9)} solve x-1=3 for all real x"), (91, "so 7 - 4 = 3 holds")]
+    items = spark.createDataFrame([(1, item), (2, "Solve x+1=3 for all real x"), (3, "7 - 4 = 3"), (4, "7 + 4 = 3")], "item_id int, text string")
+    got = contamination.find_items(table(spark, rows), items).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, 1) for i in range(len(forms))} | {(91, 3)}
+
+
 def test_quality_counts_match_a_plain_count(spark, tmp_path):
     table(spark).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in quality.document_quality(spark, str(tmp_path)).collect()}
