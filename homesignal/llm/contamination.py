@@ -16,7 +16,8 @@ operators between blanks (``a - b``) count.
 
 Null texts and texts under five words hold no shingle: as documents they
 contain nothing, as items they are found nowhere.  Rows that share a
-``doc_id`` are reported once with their best containment.
+``doc_id`` are reported once with their best containment, and so are items that
+share an ``item_id`` or have none.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ def item_sketches(items: DataFrame, width: int = WIDTH, containment: float = CON
     """Each item's distinct shingles and, by its size class, its smallest hashes."""
     sets = items.select("item_id", F.array_distinct(shingles(F.col("text"), width)).alias("hashes"))
     sized = sets.select("item_id", F.sort_array("hashes").alias("hashes"), F.size("hashes").alias("n_shingles"))
+    sized = sized.withColumn("set_key", F.xxhash64("hashes"))
     size_class = F.pow(F.lit(2.0), F.ceil(F.log2("n_shingles")))
     keep = F.floor(size_class * (1 - containment) + 1e-9).cast("int") + 1
     return sized.where("n_shingles > 0").withColumn("sketch", F.slice("hashes", F.lit(1), keep))
@@ -68,10 +70,10 @@ def find_items(
     chooses between broadcasting them and shuffling both sides.
     """
     sketches = materialize(item_sketches(items, width, containment), "item-sketches")
-    probes = materialize(sketches.select("item_id", F.explode("sketch").alias("hash")), "item-probes")
+    probes = materialize(sketches.select("item_id", "set_key", F.explode("sketch").alias("hash")), "item-probes")
     texts = docs.select("doc_id", "text")
     searched = texts.select("doc_id", F.explode_outer(shingles(F.col("text"), width)).alias("hash"))
-    pairs = materialize(searched.join(probes, "hash").select("doc_id", "item_id").distinct(), "item-candidates")
+    pairs = materialize(searched.join(probes, "hash").select("doc_id", "item_id", "set_key").distinct(), "item-candidates")
 
     same_doc = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
     found = texts.alias("d").join(pairs.select("doc_id").distinct().alias("p"), same_doc, "left_semi")
@@ -79,15 +81,12 @@ def find_items(
     verified = (
         held.alias("d")
         .join(pairs.alias("p"), same_doc)
-        .join(sketches.alias("s"), F.col("p.item_id").eqNullSafe(F.col("s.item_id")))
+        .join(sketches.alias("s"), F.col("p.item_id").eqNullSafe(F.col("s.item_id")) & (F.col("p.set_key") == F.col("s.set_key")))
         .select("d.doc_id", "p.item_id", "n_shingles", F.size(F.array_intersect("hashes", "held")).alias("n_shared"))
     )
-    return (
-        verified.groupBy("doc_id", "item_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.max("n_shared").alias("n_shared"))
-        .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-        .where(F.col("containment") >= containment)
-    )
+    held_share = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
+    best = verified.groupBy("doc_id", "item_id").agg(F.max(F.struct(held_share, "n_shingles", "n_shared")).alias("b"))
+    return best.select("doc_id", "item_id", "b.n_shingles", "b.n_shared", "b.containment").where(F.col("containment") >= containment)
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -112,6 +112,13 @@ def test_short_items_are_found_in_quotes_and_markup(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, 1) for i in range(len(forms))} | {(91, 3)}
 
 
+def test_items_that_share_an_id_are_compared_one_by_one(spark):
+    texts = [prose(300, 14), prose(300, 4) + " " + prose(0, 100)]
+    items = spark.createDataFrame([(i, t) for i in (1, None) for t in texts], "item_id int, text string")
+    got = contamination.find_items(table(spark, [(1, prose(290, 30)), (2, prose(200, 60))]), items).collect()
+    assert {(r.doc_id, r.item_id, r.n_shingles, r.containment) for r in got} == {(1, 1, 10, 1.0), (1, None, 10, 1.0)}
+
+
 def test_quality_counts_match_a_plain_count(spark, tmp_path):
     table(spark).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in quality.document_quality(spark, str(tmp_path)).collect()}
