@@ -85,14 +85,14 @@ class WaveletTree:
 
     def smaller(self, low: np.ndarray, high: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """How many values of each slice [low, high) are below its limit."""
-        found = np.zeros(len(low), dtype=np.int64)
+        found, whole = np.zeros(len(low), dtype=np.int64), high - low
         for before, bit in zip(self.zeros_before, reversed(range(self.bits))):
             left, right = before[low], before[high]
             ones = (limit >> bit & 1) == 1
             found += np.where(ones, right - left, 0)
             low = np.where(ones, low - left + before[-1], left)
             high = np.where(ones, high - right + before[-1], right)
-        return np.where(limit >> self.bits > 0, high - low + found, found)
+        return np.where(limit >> self.bits > 0, whole, found)
 
     def select(self, low: np.ndarray, high: np.ndarray, nth: np.ndarray) -> np.ndarray:
         """The nth smallest value of each slice, from 0."""

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from homesignal.llm.periodic_runs import WORD, periodic_runs, run_report, texts_runs
+from homesignal.llm.periodic_runs import WORD, WaveletTree, periodic_runs, run_report, texts_runs
 
 
 def runs_by_trial(words):
@@ -43,6 +44,15 @@ def test_runs_equal_trial_of_every_period(seed):
         assert [tuple(r) for r in runs.tolist()] == runs_by_trial(words), text
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 16, 37, 64])
+def test_successor_in_every_slice(size):
+    values = np.random.default_rng(size).permutation(size)
+    low, high, least = (part.ravel() for part in np.meshgrid(*[np.arange(size + 1)] * 3))
+    low, high, least = (part[low < high] for part in (low, high, least))
+    for a, b, x, found in zip(low, high, least, WaveletTree(values).successor(low, high, least)):
+        assert found == min([v for v in values[a:b] if v >= x], default=found) and (found < size or max(values[a:b]) < x)
+
+
 def test_long_text_with_one_run():
     (runs, _), = texts_runs(["start " + "a b c " * 100_000 + "end"])
     assert runs.tolist() == [[1, 300_000, 3]]
