@@ -42,7 +42,9 @@ SAMPLE_WORDS = 100_000
 LEAF_WORDS = 24
 #: Letters are counted in so many classes; letters that share one are told apart by the final comparison.
 CLASSES = 96
-COMPARED_AT_ONCE = 1 << 22
+#: Bounds of a task's working memory: words searched for together, and pairs of words compared together.
+ASKED_AT_ONCE = 1 << 13
+COMPARED_AT_ONCE = 1 << 20
 RUN = re.compile("[a-zÀ-ÿ]+")
 
 #: A plane (class, limit, words up to the limit, words above it), or what lies in a leaf.
@@ -157,15 +159,18 @@ def near_pairs(words: Sequence[str], asking: Sequence[str]) -> Iterator[tuple[np
     """
     if not len(words) or not len(asking):
         return
-    counts, indexed, asked = letter_counts(words), letters(words), letters(asking)
-    tree = build(counts, np.arange(len(words)), LEAF_WORDS)
-    same = len(indexed) == len(asked)
-    for members, rows in reached(tree, Box.around(counts), letter_counts(asking), 1, int(same)):
-        step = max(1, COMPARED_AT_ONCE // len(members))
-        for part in (rows[i : i + step] for i in range(0, len(rows), step)):
-            near = (replaced if same else inserted)(asked[:, part], indexed[:, members])
-            row, member = np.nonzero(near)
-            yield members[member], part[row]
+    counts, indexed = letter_counts(words), letters(words)
+    tree, box = build(counts, np.arange(len(words)), LEAF_WORDS), Box.around(counts)
+    same = len(words[0]) == len(asking[0])
+    for first in range(0, len(asking), ASKED_AT_ONCE):
+        part = asking[first : first + ASKED_AT_ONCE]
+        asked = letters(part)
+        for members, rows in reached(tree, box, letter_counts(part), 1, int(same)):
+            step = max(1, COMPARED_AT_ONCE // len(members))
+            for some in (rows[i : i + step] for i in range(0, len(rows), step)):
+                near = (replaced if same else inserted)(asked[:, some], indexed[:, members])
+                row, member = np.nonzero(near)
+                yield members[member], first + some[row]
 
 
 # ---------------------------------------------------------------- words of a corpus
