@@ -36,15 +36,15 @@ class Moments:
         return self.cov * np.outer(inv, inv)
 
 
-def _pair(i: str, j: str) -> str:
+def pair_name(i: str, j: str) -> str:
     return f"cov__{i}__{j}"
 
 
 def moment_columns(channels: Sequence[str]) -> list[Column]:
     cols = [F.count(F.lit(1)).alias("n")]
     cols += [F.avg(c).alias(f"mean__{c}") for c in channels]
-    cols += [F.var_samp(c).alias(_pair(c, c)) for c in channels]
-    cols += [F.covar_samp(a, b).alias(_pair(a, b)) for a, b in combinations(channels, 2)]
+    cols += [F.var_samp(c).alias(pair_name(c, c)) for c in channels]
+    cols += [F.covar_samp(a, b).alias(pair_name(a, b)) for a, b in combinations(channels, 2)]
     return cols
 
 
@@ -53,7 +53,7 @@ def moments_from_row(row: Mapping, channels: Sequence[str]) -> Moments:
     cov = np.zeros((d, d))
     for i, a in enumerate(channels):
         for j in range(i, d):
-            v = row[_pair(a, channels[j])]
+            v = row[pair_name(a, channels[j])]
             cov[i, j] = cov[j, i] = 0.0 if v is None else v
     mean = np.array([row[f"mean__{c}"] if row[f"mean__{c}"] is not None else np.nan for c in channels])
     return Moments(tuple(channels), int(row["n"]), mean, cov)

@@ -367,17 +367,22 @@ def frozen_scaler(spark: SparkSession, root: str, scaler_path: str | None = None
     return _scaler_dicts(scaler)
 
 
+def frozen_map(model: NoiseModel, mean: dict, std: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Affine map from smoothed channels to standardized ones without drift, for a fixed scaler."""
+    mu = np.array([mean[c] for c in CH], dtype=float)
+    sd = np.array([std[c] if std[c] is not None else 0.0 for c in CH], dtype=float)
+    a = removal_matrix(model) @ np.diag(_inverse(sd))
+    return a, -a @ mu
+
+
 def frozen_scores(monitored: DataFrame, mean: dict, std: dict, model: NoiseModel, rule: str = "inlier") -> DataFrame:
     """Smooth, standardize with a fixed scaler, remove drift and score clean monitored readings.
 
     Nothing here is pooled over the data, so a reading's score depends only
     on its own unit's readings.
     """
-    mu = np.array([mean[c] for c in CH], dtype=float)
-    sd = np.array([std[c] if std[c] is not None else 0.0 for c in CH], dtype=float)
-    a = removal_matrix(model) @ np.diag(_inverse(sd))
     smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
-    return flag_events(rolling_t2(affine(smoothed, CH, a, -a @ mu, CH), CH), rule=rule)
+    return flag_events(rolling_t2(affine(smoothed, CH, *frozen_map(model, mean, std), CH), CH), rule=rule)
 
 
 def event_hour_profile(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
