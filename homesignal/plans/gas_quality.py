@@ -8,7 +8,7 @@ with DuckDB as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homesignal.functions.calendar import instant, seconds_between, utc_date
@@ -18,6 +18,7 @@ from homesignal.operators.deliveries import clean_readings, earliest_delivery, l
 from homesignal.operators.ordering import first_n
 from homesignal.operators.profiles import approx_quantiles, binned_pair_histograms, null_profile, pairwise_correlation
 from homesignal.plans.settings import CAMPAIGN, Periods
+from homesignal.plans.workspace import scratch_path
 from homesignal.sources import tables
 from homesignal.sources.schemas import GAS_CHANNELS
 
@@ -351,3 +352,31 @@ f AS (
   FROM r)
 SELECT * FROM f WHERE len(reasons) > 0
 """
+
+
+#: Size of a channel's daily profile: ranks read from merged ones are off by about half a percent.
+PROFILE_SIZE = 1000
+
+
+def channel_profile_trend(spark: SparkSession, root: str, days: int = 7, profiles_path: str | None = None) -> DataFrame:
+    """Approximate percentiles of each home's channels over the last ``days`` dates, for every date with a reading.
+
+    Each day's values are summarised in a quantile sketch.  The sketches are kept at
+    ``profiles_path`` and merge, so percentiles of any later period need no readings.
+    """
+    path = profiles_path or scratch_path(spark, "channel-profiles")
+    clean = clean_readings(tables.gas_readings(spark, root), columns=["reading_id", "unit_id", "ts", *CH])
+    daily = clean.groupBy("unit_id", utc_date("ts").alias("date")).agg(
+        *[F.struct(F.count(c).alias("n"), F.kll_sketch_agg_double(c, PROFILE_SIZE).alias("profile")).alias(c) for c in CH]
+    )
+    profiles = daily.unpivot(["unit_id", "date"], CH, "channel", "day").select("unit_id", "date", "channel", "day.*")
+    profiles.write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(profiles.schema).parquet(path)
+
+    recent = Window.partitionBy("unit_id", "channel").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    merged = stored.select(
+        "unit_id", "date", "channel", F.sum("n").over(recent).alias("n"), F.kll_merge_agg_double("profile").over(recent).alias("profile")
+    )
+    shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    value = lambda share: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("profile", F.lit(share)))
+    return merged.select("unit_id", "date", "channel", "n", *[value(share).alias(name) for name, share in shares.items()])
