@@ -1,15 +1,18 @@
-"""How residents spend their days: activity episodes, ways between rooms, response of the gas score."""
+"""How residents spend their days: episodes of activity, ways between rooms, daily curves, response of the gas score."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homesignal.functions.calendar import MICROS_PER_SECOND, seconds_between, utc_date
+from homesignal.functions.calendar import MICROS_PER_SECOND, seconds_between, utc_date, utc_hour
+from homesignal.functions.values import flag_sum
+from homesignal.operators.activity import HOUR_COLUMNS, HOURS
 from homesignal.operators.episodes import join_episodes
+from homesignal.operators.shapes import match_shapes
 from homesignal.plans import events
 from homesignal.plans.presence import frames
-from homesignal.plans.workspace import materialize
+from homesignal.plans.workspace import materialize, scratch_path
 from homesignal.sources.schemas import ROOMS
 
 SILENCE_S = 1800
@@ -95,3 +98,24 @@ def response_delay(scored: DataFrame, motion: DataFrame, bin_minutes: int = 10,
 def gas_motion_delay(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """The delay between motion in each room and the gas score, to align both before comparing them."""
     return response_delay(events.detect_events(spark, root, model_path), frames(spark, root))
+
+
+def daily_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Per home and UTC date the share of frames that saw somebody, hour by hour; 0 for hours without frames."""
+    hour = utc_hour("ts")
+    active = (flag_sum(ROOMS) > 0).cast("double")
+    share = lambda h: F.coalesce(F.avg(F.when(hour == h, active)), F.lit(0.0))
+    return frames(spark, root).groupBy("unit_id", utc_date("ts").alias("date")).agg(F.array(*[share(h) for h in HOURS]).alias("curve"))
+
+
+def daily_activity_shapes(spark: SparkSession, root: str, k: int = 6, shapes_path: str | None = None) -> DataFrame:
+    """The recurring shape that each home's day resembles most, and how far it is from it.
+
+    Days with the largest distance are the oddest of all homes.  The shapes with
+    their hourly values are written to ``shapes_path``.
+    """
+    shapes, matched = match_shapes(materialize(daily_curves(spark, root), "daily-curves"), k, len(HOURS))
+    matched = materialize(matched.select("unit_id", "date", "shape", "distance"), "matched-curves")
+    wide = shapes.select("shape", *[F.get("values", F.lit(h)).alias(name) for h, name in zip(HOURS, HOUR_COLUMNS)])
+    wide.write.mode("errorifexists").parquet(shapes_path or scratch_path(spark, "activity-shapes"))
+    return matched

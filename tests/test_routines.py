@@ -9,9 +9,11 @@ import pandas as pd
 import pytest
 
 from homesignal.operators.episodes import join_episodes
+from homesignal.operators.shapes import match_shapes
 from homesignal.plans import gas_quality, routines
 from homesignal.sources.schemas import GAS_CHANNELS, ROOMS
 from tests import bruteforce
+from tests.compare import assert_same
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +132,34 @@ def test_channel_profile_trend(spark, data_dir, scale):
             low, high = np.searchsorted(values, value) + 1, np.searchsorted(values, value, side="right")
             rank, off = math.ceil(round(share * len(values), 9)), 0.01 * len(values)
             assert low <= high and low - off <= rank <= high + off
+
+
+def test_odd_days_lie_far_from_recurring_shapes(spark):
+    """Made-up curves of six kinds with some noise, and two days unlike all others."""
+    rng = np.random.default_rng(7)
+    kinds = [[float(h // 4 == kind) for h in range(24)] for kind in range(6)]
+    curves = [(i, [x * 0.9 + 0.05 * rng.random() for x in kinds[i % 6]]) for i in range(240)]
+    curves += [(1000, [float(h % 2) for h in range(24)]), (1001, [0.8] * 24)]
+    shapes, matched = match_shapes(spark.createDataFrame(curves, "id long, curve array<double>"), 6, 24)
+    got = {r.id: r for r in matched.collect()}
+    assert len(got) == len(curves) and {r.id for r in sorted(got.values(), key=lambda r: -r.distance)[:2]} == {1000, 1001}
+    assert len({got[i].shape for i in range(6)}) == 6 and all(got[i].shape == got[i % 6].shape for i in range(240))
+    for shape in shapes.collect():
+        own = np.array([curve for i, curve in curves if got[i].shape == shape.shape])
+        assert shape["values"] == pytest.approx(own.mean(axis=0))
+        assert [r.distance for i, r in sorted(got.items()) if r.shape == shape.shape] == pytest.approx(np.linalg.norm(own - own.mean(axis=0), axis=1))
+
+
+def test_few_different_curves_are_their_own_shapes(spark):
+    table = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(9)], "id long, curve array<double>")
+    shapes, matched = match_shapes(table, 6, 2)
+    assert shapes.count() == 3 and matched.count() == 9 and matched.where("distance > 1e-12").isEmpty()
+    assert match_shapes(table.limit(0), 6, 2)[1].collect() == []
+
+
+def test_daily_curves(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    flags = " + ".join(f"coalesce({r}, 0)" for r in ROOMS)
+    hours = ", ".join(f"coalesce(avg(CAST({flags} > 0 AS INT)) FILTER (WHERE hour(ts AT TIME ZONE 'UTC') = {h}), 0)" for h in range(24))
+    sql = f"SELECT unit_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, [{hours}] AS curve FROM (SELECT DISTINCT * FROM presence_readings) GROUP BY ALL"
+    assert_same(routines.daily_curves(spark, root), root, sql)
