@@ -23,11 +23,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.functions.calendar import instant
+from homesignal.functions.calendar import instant, to_utc_datetime
 from homesignal.functions.values import any_null
 from homesignal.operators.activity import activity_map, hourly_events as hourly_event_counts
 from homesignal.operators.components import NoiseModel, captured_variance_by, component_scores, fit_noise_model, removal_matrix
-from homesignal.operators.deliveries import clean_readings
+from homesignal.operators.deliveries import channels_nan_as_null, clean_readings
 from homesignal.operators.hotelling import HISTORY_ROWS, flag_events, rolling_t2
 from homesignal.operators.scaling import Moments, affine, pooled_moments, scaler_frame, standardize
 from homesignal.operators.smoothing import daily_rolling_median, rolling_median
@@ -44,9 +44,27 @@ KEYS = ["unit_id", "reading_id", "ts"]
 # ---------------------------------------------------------------- smoothing
 
 
-def readings(spark: SparkSession, root: str) -> DataFrame:
-    """Latest delivery of every reading (keys and channels) with NaN as null."""
-    return clean_readings(tables.gas_readings(spark, root), columns=[*KEYS, *CH])
+def readings(spark: SparkSession, root: str, start: str | None = None, end: str | None = None, closed: str = "left") -> DataFrame:
+    """Latest delivery of every reading (keys and channels) with NaN as null.
+
+    With ``start`` and ``end`` only readings from the one up to the other, which
+    ``closed="both"`` includes.  A folder that holds ``clean_gas_readings``, the table
+    that ``ingest_gas_readings`` writes by day, gives these from the days asked for;
+    otherwise all deliveries are gone through, as a later one may move a reading in time.
+    """
+    inside = F.lit(True)
+    if start is not None:
+        inside &= F.col("ts") >= instant(start)
+    if end is not None:
+        inside &= F.col("ts") <= instant(end) if closed == "both" else F.col("ts") < instant(end)
+    clean = tables.clean_gas_readings(spark, root)
+    if clean is None:
+        return clean_readings(tables.gas_readings(spark, root), columns=[*KEYS, *CH]).where(inside)
+    for limit, until in ((start, False), (end, True)):
+        if limit is not None:
+            day = F.lit(to_utc_datetime(limit).date())
+            inside &= F.col("day") <= day if until else F.col("day") >= day
+    return channels_nan_as_null(clean.where(inside).select(*KEYS, *CH))
 
 
 def rolling_median_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -56,9 +74,7 @@ def rolling_median_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def baseline_daily_median(spark: SparkSession, root: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """Baseline readings smoothed with the moving median restarted each UTC day."""
-    base = readings(spark, root).where(
-        (F.col("ts") >= instant(periods.baseline_start)) & (F.col("ts") <= instant(periods.baseline_end))
-    )
+    base = readings(spark, root, periods.baseline_start, periods.baseline_end, closed="both")
     return daily_rolling_median(base.select(*KEYS, *CH), CH)
 
 
@@ -147,7 +163,7 @@ def smoothed_monitored(spark: SparkSession, root: str, periods: Periods = CAMPAI
     and the scoring pass both read it, and neither repeats the dedup, numbering
     and window stages.
     """
-    monitored = readings(spark, root).where(F.col("ts") < instant(periods.monitored_end))
+    monitored = readings(spark, root, end=periods.monitored_end)
     smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
     return Smoothed(materialize(smoothed, "smoothed"))
 
@@ -355,7 +371,7 @@ def detect_events_frozen_scaler(
     """
     mean, std = frozen_scaler(spark, root, scaler_path, periods)
     model = noise_model(spark, root, model_path, periods)
-    monitored = readings(spark, root).where(F.col("ts") < instant(periods.monitored_end))
+    monitored = readings(spark, root, end=periods.monitored_end)
     return frozen_scores(monitored, mean, std, model).select(*KEYS, "t2", "event")
 
 

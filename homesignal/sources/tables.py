@@ -8,12 +8,12 @@ pushdown reach the Parquet scan and no job pays for schema inference.
 from __future__ import annotations
 
 import os
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from homesignal.sources.models import try_read
 from homesignal.sources.schemas import EXPORT_TIME_FORMAT, HOME_EXPORT, TABLES
 
 
@@ -34,6 +34,12 @@ def presence_readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "presence_readings")
 
 
+def clean_gas_readings(spark: SparkSession, root: str) -> DataFrame | None:
+    """The folder's table of single readings by ``day``, or None where there is none."""
+    schema = TABLES["gas_readings"]
+    return try_read(spark, table_path(root, "clean_gas_readings"), StructType([*schema.fields, StructField("day", DateType())]))
+
+
 def units(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "units")
 
@@ -55,29 +61,24 @@ def home_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     The files of a home lie below ``unit_id=<key>``, as they do not name it
     themselves.  Columns are matched by header name, in whatever order a file has
-    them; other columns are left out.  Files with the same header are read
-    together, so the number of scans follows the number of layouts, not of homes.
+    them; other columns are left out.  Only the few different headers reach the
+    driver, however many homes there are.
     """
     lines = spark.read.option("recursiveFileLookup", True).text(folder)
-    is_header = F.array_contains(F.split(F.translate("value", '"', ""), ","), "ts")
-    layouts = (
-        lines.where(is_header)
-        .select("value", F.col("_metadata.file_path").alias("file"))
-        .groupBy("value")
-        .agg(F.collect_set("file").alias("files"))
-        .collect()
-    )
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("line")).where(F.trim("value") != "")
+    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"), F.min("line").alias("line"))
+    layouts = [row["header"] for row in headers.select("header").distinct().collect()]
     read = {f.name: f for f in HOME_EXPORT.fields if f.name != "unit_id"}
-    out = spark.createDataFrame([], HOME_EXPORT)
-    for layout in layouts:
-        header = [c.strip('"') for c in layout["value"].split(",")]
-        schema = StructType([read.get(c, StructField(f"_{i}", StringType())) for i, c in enumerate(header)])
-        homes = (
-            spark.read.option("header", True)
-            .option("basePath", folder)
-            .option("timestampFormat", EXPORT_TIME_FORMAT)
-            .schema(schema.add("unit_id", LongType()))
-            .csv([unquote(f) for f in layout["files"]])
-        )
-        out = out.unionByName(homes.select(*HOME_EXPORT.names))
-    return out
+
+    def parsed(header: str) -> Column:
+        names = [c.strip('"') for c in header.split(",")]
+        schema = StructType([read.get(c, StructField(f"_{i}", StringType())) for i, c in enumerate(names)])
+        row = F.from_csv("value", schema.simpleString(), {"timestampFormat": EXPORT_TIME_FORMAT})
+        return F.when(F.col("header") == header, F.struct(*[row[c].alias(c) for c in read]))
+
+    rows = lines.join(headers.withColumnRenamed("line", "first"), "file").where(F.col("line") != F.col("first"))
+    unit = F.regexp_extract("file", "unit_id=([^/]+)", 1).cast("long").alias("unit_id")
+    if not layouts:
+        return spark.createDataFrame([], HOME_EXPORT)
+    return rows.select(unit, F.coalesce(*map(parsed, layouts)).alias("row")).select("unit_id", "row.*").select(*HOME_EXPORT.names)

@@ -4,7 +4,10 @@ import contextlib
 import io
 import os
 
-from homesignal.plans import events, gas_quality
+import pytest
+
+from homesignal.plans import events, gas_quality, ingest
+from homesignal.plans.settings import CAMPAIGN
 
 
 def plan(df) -> str:
@@ -38,3 +41,32 @@ def test_scan_prunes_free_text_and_pushes_time_filter(spark, data_dir):
     assert "board_status" not in scan
     monitored = plan(events.readings(spark, root).where("ts < timestamp'2026-02-08 00:00:00'"))
     assert "board_status" not in [line for line in monitored.splitlines() if "FileScan parquet" in line][0]
+
+
+@pytest.fixture(scope="module")
+def clean_folder(spark, data_dir, tmp_path_factory):
+    """A table folder beside whose deliveries lies the clean table by day."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name in ("gas_readings", "presence_readings"):
+        os.symlink(os.path.join(data_dir, "odd", f"{name}.parquet"), f"{folder}/{name}.parquet")
+    ingest.ingest_gas_readings(spark, folder, f"{folder}/clean_gas_readings.parquet")
+    return folder
+
+
+def test_event_jobs_read_only_the_days_of_their_periods(spark, clean_folder):
+    for df, bounds in (
+        (events.baseline_daily_median(spark, clean_folder), ["(day#", ">= 2026-02-09)", "<= 2026-02-17)"]),
+        (events.readings(spark, clean_folder, end=CAMPAIGN.monitored_end), ["<= 2026-02-08)"]),
+    ):
+        text = plan(df)
+        filters = text.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+        assert all(bound in filters for bound in bounds), filters
+        assert text.count("FileScan") == text.count("clean_gas_readings") and "board_status" not in text
+
+
+def test_clean_table_gives_the_results_of_all_deliveries(spark, data_dir, clean_folder):
+    for job in (events.train_noise_model, events.detect_events, events.recognize_activity, events.event_report):
+        found, want = (sorted(map(tuple, job(spark, root).collect())) for root in (clean_folder, os.path.join(data_dir, "odd")))
+        assert len(found) == len(want)
+        for a, b in zip(found, want):
+            assert all(x == y or x == pytest.approx(y, rel=1e-6, abs=1e-9) for x, y in zip(a, b))

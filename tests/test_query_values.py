@@ -144,7 +144,8 @@ def test_home_exports_match_columns_by_name(spark, scratch):
         os.makedirs(f"{folder}/unit_id={unit}")
         with open(f"{folder}/unit_id={unit}/part.csv", "w") as f:
             line = ",".join(values.get(c, "x") for c in header)
-            f.write("\n".join([",".join(header), line, line]) + "\n")
+            # A note may read like a column's name.
+            f.write("\n".join([",".join(header), line, line.replace("x", "ts")]) + "\n")
     got = ingest.import_home_exports(spark, folder, os.path.join(scratch, "readings")).collect()
     assert sorted(r.unit_id for r in got) == [7, 7, 8, 8, 9007199254740993, 9007199254740993]
     for r in got:
