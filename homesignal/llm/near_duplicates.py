@@ -166,17 +166,20 @@ def _split(stars: DataFrame) -> bool:
 
 
 def link_documents(
-    docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY, recall: float = RECALL
+    docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY, recall: float = RECALL, digest: bool = False
 ) -> DataFrame:
     """Each document's class and its number of links to other documents.
 
     A class is a connected component of links and is named by its least
-    ``doc_id``; exact copies link to each other.
+    ``doc_id``; exact copies link to each other.  ``digest`` adds the MD5 of each text,
+    which tells documents apart that share a ``doc_id``.
     """
     bands, rows = choose_bands(similarity, recall)
     texts = docs.select("doc_id", "text")
-    signed = materialize(texts.select("doc_id", _signatures(width, bands, rows)("text").alias("s")), "signatures")
-    signed = signed.select("doc_id", "s.key", "s.bands")
+    named_by = ["doc_id", *["digest"] * digest]
+    signing = texts.withColumn("digest", F.md5("text")) if digest else texts
+    signed = materialize(signing.select(*named_by, _signatures(width, bands, rows)("text").alias("s")), "signatures")
+    signed = signed.select(*named_by, "s.key", "s.bands")
     classes = materialize(
         signed.where("key is not null").groupBy("key").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")
@@ -206,14 +209,16 @@ def link_documents(
     found = materialize(found, "links")
     roots = components(found.select(F.col("first_id").alias("u"), F.col("root").alias("v")))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
+    # Another text may share the number of one that has near copies.
+    class_id = F.coalesce(F.when(F.col("links").isNotNull(), F.col("root")), "first_id")
     named = (
         classes.select("key", "first_id", "copies")
         .join(links, "key", "left")
         .join(roots.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("key", F.coalesce("root", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("key", class_id.alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     return signed.join(named, "key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        *named_by, F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
@@ -222,11 +227,12 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
 
     A row that repeats another in ``doc_id`` and text is a copy, too.
     """
-    linked = link_documents(docs)
-    extra = linked.where("doc_id != class_id").select("doc_id").distinct().hint("merge")
-    columns = docs.columns
-    kept = docs.join(extra, "doc_id", "left_anti").withColumn("text_digest", F.md5("text"))
-    return kept.dropDuplicates(["doc_id", "text_digest"]).select(*columns)
+    linked = link_documents(docs, digest=True)
+    copies = linked.where("doc_id != class_id").select(F.col("doc_id").alias("copy_id"), "digest").distinct().hint("merge")
+    text = "text_digest".ljust(1 + max(map(len, docs.columns)), "_")
+    known = docs.withColumn(text, F.md5("text"))
+    kept = known.join(copies, (known["doc_id"] == copies["copy_id"]) & (known[text] == copies["digest"]), "left_anti")
+    return kept.dropDuplicates(["doc_id", text]).drop(text)
 
 
 def near_duplicate_links(spark: SparkSession, root: str) -> DataFrame:

@@ -27,11 +27,17 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 SAMPLE_ROWS = 2000
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 #: From a text and its number of words to whether the text is rejected.
 Rule = Callable[[Column, Column], Column]
 
 
+def spaced(text: Column) -> Column:
+    """The text with spaces around each character of the scripts that don't put any between words."""
+    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+
+
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
@@ -74,7 +80,7 @@ CONTENT_RULES: Mapping[str, Rule] = {
 #: Too short, or too much of it repeated word for word.
 LENGTH_RULES: Mapping[str, Rule] = {
     "few_words": lambda t, n: n < MIN_WORDS,
-    "repeated_words": lambda t, n: 100 * repeated_words(window_hashes(words(t), WINDOW)) > MAX_REPEATED_PERCENT * n,
+    "repeated_words": lambda t, n: 100 * repeated_words(window_hashes(words(spaced(t)), WINDOW)) > MAX_REPEATED_PERCENT * n,
 }
 
 
@@ -95,7 +101,7 @@ def measure_rules(docs: DataFrame, rules: Mapping[str, Rule], sample_rows: int =
     total = docs.count()
     fraction = min(1.0, sample_rows / max(total, 1))
     text = F.coalesce(F.col("text"), F.lit(""))
-    drawn = docs.select(text.alias("text")).sample(fraction, seed=7).coalesce(4)
+    drawn = docs.select(text.alias("text")).sample(fraction, seed=7).repartition(4)
     sample = materialize(drawn.withColumn("n_words", F.size(words(F.col("text")))), "rule-sample")
 
     def run(reject: Column) -> tuple[float, float]:
@@ -123,11 +129,15 @@ def passes(text: Column, n_words: Column, rules: Mapping[str, Rule], order: list
 
 
 def filter_quality(docs: DataFrame, rules: Mapping[str, Rule] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The documents that pass every rule, with their columns unchanged."""
+    """The documents that pass every rule, with their columns unchanged.
+
+    In scripts without spaces between words, such as Chinese, Japanese and Thai, each
+    character counts as a word.
+    """
     rules = {**LENGTH_RULES, **CONTENT_RULES} if rules is None else rules
     order = [c.name for c in measure_rules(docs, rules, sample_rows)]
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.where(bind(F.size(words(text)), lambda n: passes(text, n, rules, order)))
+    return docs.where(bind(F.size(words(spaced(text))), lambda n: passes(text, n, rules, order)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
