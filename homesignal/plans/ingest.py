@@ -78,11 +78,16 @@ def import_home_exports(spark: SparkSession, exports: str, output_path: str) ->
 def upsert_batches(store: KeyedLog, deliveries: DataFrame, batches_per_job: int = 256) -> None:
     """Merge deliveries into the store by their ``batch``, oldest first.
 
-    A restart resumes at the first uncommitted batch.  Several batches are
-    written per Spark job to amortise job start-up.
+    A restart resumes at the first uncommitted batch.  Rows that came after their
+    batch was committed join the next one.  Several batches are written per Spark job
+    to amortise job start-up.
     """
     start = store.last_commit()
-    pending = deliveries if start is None else deliveries.where(F.col("batch") > start)
+    pending = deliveries
+    if start is not None:
+        known = store.deliveries().where(F.col("batch") <= start).select(*store.keys, store.version)
+        late = deliveries.where(F.col("batch") <= start).join(known, [*store.keys, store.version], "left_anti")
+        pending = deliveries.where(F.col("batch") > start).unionByName(late.withColumn("batch", F.lit(start + 1)))
     ids = [r[0] for r in pending.select("batch").distinct().orderBy("batch").collect()]
     for i in range(0, len(ids), batches_per_job):
         group = ids[i : i + batches_per_job]

@@ -55,6 +55,16 @@ def test_gas_ingest_survives_restart(spark, small, tmp_path):
     assert keyset(got, ["reading_id", "received_at", "unit_id", "ts"]) == keyset(want, ["reading_id", "received_at", "unit_id", "ts"])
 
 
+def test_upsert_takes_up_rows_of_a_committed_hour(spark, tmp_path):
+    """The second run brings a reading of the hour that was half full at the first."""
+    store = KeyedLog(spark, str(tmp_path / "s"), ["reading_id"], "received_at")
+    rows = [(1, 10, 5, "a"), (2, 20, 5, "b"), (1, 30, 5, "c"), (3, 40, 6, "d"), (4, 15, 5, "e")]
+    table = spark.createDataFrame(rows, "reading_id long, received_at long, batch long, value string")
+    for seen, want in ((1, "a"), (3, "cb"), (3, "cb"), (5, "cbde")):
+        ingest.upsert_batches(store, table.where(f"value <= '{'abcde'[seen - 1]}'"))
+        assert [r.value for r in store.read().orderBy("reading_id").collect()] == list(want)
+
+
 def test_upsert_store_equals_ingest(spark, small, tmp_path):
     got = ingest.upsert_gas_store(spark, small, store_path=str(tmp_path / "s"), batch_hours=24)
     again = ingest.upsert_gas_store(spark, small, store_path=str(tmp_path / "s"), batch_hours=24)
