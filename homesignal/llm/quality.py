@@ -34,8 +34,12 @@ Rule = Callable[[Column, Column], Column]
 
 
 def spaced(text: Column) -> Column:
-    """The text with spaces around each character of the scripts that don't put any between words."""
-    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    """The text with spaces around each character of the scripts that don't put any between words.
+
+    These take three bytes a character, so texts with less than one and a half on average,
+    which hold few of them at most, stay as they are without a search.
+    """
+    return F.when(F.octet_length(text) > 1.5 * F.length(text), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -131,8 +135,8 @@ def passes(text: Column, n_words: Column, rules: Mapping[str, Rule], order: list
 def filter_quality(docs: DataFrame, rules: Mapping[str, Rule] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The documents that pass every rule, with their columns unchanged.
 
-    In scripts without spaces between words, such as Chinese, Japanese and Thai, each
-    character counts as a word.
+    In texts written in scripts without spaces between words, such as Chinese, Japanese
+    and Thai, each character counts as a word.
     """
     rules = {**LENGTH_RULES, **CONTENT_RULES} if rules is None else rules
     order = [c.name for c in measure_rules(docs, rules, sample_rows)]
