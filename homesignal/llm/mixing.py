@@ -8,9 +8,12 @@ through the null space of the balancing constraints until nearly every entry is
 0 or 1, so the chosen documents match the source's expected words and its
 expected number of documents at the same time.
 
+Large documents are settled first, against all others of their block at once, as
+a few small ones could not make up for them.
+
 The flight runs in blocks of bounded size.  Each block leaves at most two
 undecided documents; these meet in fewer blocks in the next pass, until one
-small landing problem per source remains.
+small landing problem per source remains, over a dozen small documents.
 
 Null and empty texts have size 0.  Repeated rows are separate documents in the
 plan; ``mix`` takes rows that share ``doc_id`` and source together.
@@ -30,6 +33,8 @@ from homesignal.plans.workspace import materialize
 
 MAX_COPIES = 3
 BLOCK_ROWS = 4000
+#: So many undecided documents of a source are left to the landing.
+LANDING = 12
 
 
 def rank_weight(rank: Column) -> Column:
@@ -59,46 +64,54 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     return level.select("source", "source_size", "source_rows", F.least("limit", common * F.col("weight")).alias("target"))
 
 
-def flight(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def flight(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, leave: int = 0) -> np.ndarray:
     """Move the probabilities to 0 or 1, keeping their sum and the expected size.
 
-    Three documents are in play at a time: with two constraints they leave one
-    direction to move in.  Either end of that line settles a document, and the
-    ends are drawn so that every probability stays right on average.
+    Documents are settled from the first on.  While one moves, all others that are
+    open give way a little, by their room and size; where they lack the room, some of
+    them are settled before it.  Either end of the line is drawn so that every
+    probability stays right on average.  It ends when no move keeps both sums, or
+    with ``leave`` documents open.
     """
     chance = chance.astype(float).copy()
-    waiting = iter(np.flatnonzero((chance > 0) & (chance < 1)).tolist())
-    active: list[int] = []
-    draws = iter(random.random(2 * len(chance) + 8).tolist())
-    while True:
-        while len(active) < 3 and (following := next(waiting, None)) is not None:
-            active.append(following)
-        if len(active) == 3:
-            a, b, c = (float(size[i]) for i in active)
-            step = [b - c, c - a, a - b]
-            if not any(step):
-                step = [1.0, -1.0, 0.0]
-        elif len(active) == 2 and size[active[0]] == size[active[1]]:
-            step = [1.0, -1.0]
-        else:
-            return chance
-        now = [float(chance[i]) for i in active]
-        ahead = min((1 - p) / s if s > 0 else -p / s for p, s in zip(now, step) if s)
-        back = min(p / s if s > 0 else (p - 1) / s for p, s in zip(now, step) if s)
-        move = ahead if next(draws) * (ahead + back) < back else -back
-        for i, p, s in zip(active, now, step):
-            moved = p + move * s
-            chance[i] = 0.0 if moved < 1e-9 else 1.0 if moved > 1 - 1e-9 else moved
-        active = [i for i in active if 0 < chance[i] < 1]
+    for first in np.flatnonzero((chance > 0) & (chance < 1)):
+        while 0 < chance[first] < 1:
+            open_ = np.flatnonzero((chance > 0) & (chance < 1))
+            if len(open_) <= leave:
+                return chance
+            others = open_[open_ != first]
+            now, scaled = chance[others], size[others] / size[first]
+            room = np.minimum(now, 1 - now)
+            # Both sums stay if the others give way by room * (level + slope * scaled).
+            count, held, squares = float(room.sum()), float(room @ scaled), float((room * scaled) @ scaled)
+            spread = count * squares - held**2
+            if spread > 1e-12 * count * squares:
+                level, slope = (held - squares) / spread, (held - count) / spread
+            elif count and abs(held / count - 1) < 1e-9:
+                level, slope = -1 / count, 0.0
+            else:
+                break
+            moved, now = np.append(others, first), np.append(now, chance[first])
+            step = np.append(room * (level + slope * scaled), 1.0)
+            pace = np.maximum(abs(step), 1e-15)
+            up, down, rising = (1 - now) / pace, now / pace, step > 0
+            ahead, back = np.where(rising, up, down).min(), np.where(rising, down, up).min()
+            after = now + step * (ahead if random.random() * (ahead + back) < back else -back)
+            chance[moved] = np.where(after < 1e-9, 0.0, np.where(after > 1 - 1e-9, 1.0, after))
+    return chance
 
 
 def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Round the few open probabilities so that the expected size is met best."""
+    """Round the few open probabilities so that the expected size is met best.
+
+    One document more or less counts as a tenth of the average size.
+    """
     open_ = np.flatnonzero((chance > 0) & (chance < 1))
-    expected = (chance[open_] * size[open_]).sum()
-    best = min(product((0.0, 1.0), repeat=len(open_)), key=lambda x: abs(np.dot(x, size[open_]) - expected))
     chance = chance.copy()
-    chance[open_] = best
+    if len(open_):
+        choices = np.array(list(product((0.0, 1.0), repeat=len(open_))))
+        change = choices - chance[open_]
+        chance[open_] = choices[np.argmin(abs(change @ size[open_]) + abs(change.sum(axis=1)) * size[open_].mean() / 10)]
     return chance
 
 
@@ -106,7 +119,8 @@ def _fly(seed: int, last: bool):
     def run(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["size", "order"], ascending=False, ignore_index=True)
         size = block["size"].to_numpy(dtype=float)
-        chance = flight(block["chance"].to_numpy(), size, np.random.default_rng([seed, len(block)]))
+        random = np.random.default_rng([seed, int(block["order"].iloc[0]) % (1 << 63)])
+        chance = flight(block["chance"].to_numpy(), size, random, LANDING if last else 0)
         return block.assign(chance=land(chance, size) if last else chance)
 
     return run
