@@ -7,16 +7,17 @@ per language, and applied to every window of every text; a text's prediction is
 the average over its windows, weighted by their length.
 
 Null texts and texts without a letter are ``und`` with score 0, as are all texts
-when there is nothing to learn from.  Case is ignored.
+when there is nothing to learn from.  Case is ignored.  Repeated rows each get
+the same prediction.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ EMBEDDING = 8
 ROWS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 _BATCH = 256
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -173,7 +174,8 @@ def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     pieces = training_pieces(training).sort_values(["lang", "doc_id"])
     net = train(pieces["text"].tolist(), pieces["lang"].tolist()) if len(pieces) else None
     others = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    return docs.select(*others, _predictor(net)("text").alias("predicted_language")).select(*others, "predicted_language.*")
+    found = docs.select(F.struct(*others).alias("document"), _predictor(net)("text").alias("found"))
+    return found.select("document.*", "found.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -181,7 +181,7 @@ def test_mix_meets_targets_and_limits(spark):
     assert plan.sort_values("doc_id")["copies"].tolist() == again.sort_values("doc_id")["copies"].tolist()
     taken = (plan["size"] * plan["copies"]).groupby(plan["source"].fillna("none")).sum()
     target = plan.groupby(plan["source"].fillna("none"))["target"].first()
-    assert (abs(taken - target) <= 300).all()
+    assert (abs(taken - target) <= 0.002 * target).all()
     assert target.sum() == pytest.approx(plan["size"].sum())
 
 
@@ -191,6 +191,18 @@ def test_targets_stop_at_three_times_the_source(spark):
     assert targets == pytest.approx({"a": 780.0, "b": 30.0, "c": 300.0, None: 0.0})
 
 
+def test_flights_keep_both_totals():
+    """Each flight keeps the document count and the expected words; large documents settle too."""
+    size = np.sort(np.random.default_rng(1).lognormal(5, 1.5, 600).round() + 1)[::-1]
+    settled = [mixing.flight(np.full(600, 0.3), size, np.random.default_rng([2, k])) for k in range(200)]
+    for chance in settled:
+        open_ = (chance > 0) & (chance < 1)
+        assert open_.sum() <= 2 and chance.sum() == pytest.approx(180) and chance @ size == pytest.approx(0.3 * size.sum())
+    assert abs(np.mean(settled, axis=0)[:20].mean() - 0.3) < 0.04
+    equal = mixing.flight(np.full(10, 0.5), np.full(10, 7.0), np.random.default_rng(3))
+    assert sorted(equal) == [0.0] * 5 + [1.0] * 5
+
+
 def test_mix_of_odd_documents(spark):
     assert mixing.mix(table(spark)).columns[-1] == "copies"
     assert mixing.mix(table(spark, [])).count() == 0
@@ -251,6 +263,10 @@ def test_language_on_held_out_documents(spark, data_dir):
     known = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang")
     pairs = found.join(known, "doc_id").toPandas()
     assert (pairs["lang"] == pairs["lang_pred"]).mean() > 0.95
+    letters = [(1, "½ ² Ⅷ 12 _"), (2, "你好"), (3, "½ a")]
+    clashing = table(spark, letters).withColumnRenamed("key", "predicted_language")
+    taught = spark.createDataFrame([(i, "some words", "en") for i in range(9)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in language.identify_language(clashing, taught).collect()} == {1: "und", 2: "en", 3: "en"}
     odd = language.identify_language(table(spark), table(spark).limit(0)).collect()
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
