@@ -1,16 +1,17 @@
 """Score toxicity after undoing disguised spelling.
 
 Insults are often written with digits for letters, stretched or spaced out.
-Such tokens are taken as the output of a noisy channel: every character has a
-few letters it may stand for, and a Viterbi search picks the reading that a
-character trigram model of the whole corpus finds likeliest.  The restored text
-is then scored by five-byte pieces that labelled toxic documents have and
-labelled clean ones lack, so that inflected insults count as well.
+Such passages are taken as the output of a noisy channel: a sign may stand for a
+letter or for itself, a run of equal letters may have been shorter, and a gap between
+single letters may be none.  Every such change has its cost, and a Viterbi search picks
+the reading that is likeliest together with a character trigram model of the whole
+corpus.  The restored text is then scored by five-byte pieces that labelled toxic
+documents have and labelled clean ones lack, so that inflected insults count as well.
 
 The language model has no labels and reads all documents.  The score learns from
-a bounded number of labelled documents per class.  Null and empty texts, and all
-texts if one class has no labelled document, get the score of a text without any
-toxic piece.
+a bounded number of labelled documents per class, which also decide how rare a piece
+may be.  Null and empty texts, and all texts if one class has no labelled document,
+get the score of a text without any toxic piece.  Repeated rows get equal scores.
 """
 
 from __future__ import annotations
@@ -31,26 +32,37 @@ from homesignal.plans.workspace import materialize
 PIECE = 5
 ROWS_PER_CLASS = 4000
 MIN_DOCUMENTS = 3
-MIN_SHARE = 0.01
-MIN_ODDS = 3.0
+#: How rare a piece may be in toxic documents; the labelled documents choose one.
+MIN_SHARES = (0.001, 0.003, 0.01, 0.03, 0.1)
+MIN_ODDS = 2.0
 
 #: Letters that a sign often stands for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-_SIGNS = "".join(STANDS_FOR)
-_NOISY = re.compile(rf"(?<!\S)(?=\S*?(?:[{re.escape(_SIGNS)}]|([a-z])\1\1))\S+")
-_SPACED = re.compile(r"(?<!\w)(?:[^\W_][ ._*-]){3,}[^\W_](?!\w)")
-_RUN = re.compile(r"(.)\1*", re.S)
+#: Log probabilities of a sign for a letter, of each letter that stretches a run, and of a true word break between single letters.
+SWAPPED, STRETCHED, BREAK = -2.0, -4.0, -3.0
+_SIGNS = re.escape("".join(STANDS_FOR))
+_SINGLE = rf"(?:[^\W_]|[{_SIGNS}])"
+_DISGUISED = re.compile(
+    rf"(?P<spaced>(?<!\w){_SINGLE}(?:[ ._*-]{{1,3}}{_SINGLE}){{2,}}(?!\w))|(?<!\S)(?=\S*?(?:[{_SIGNS}]|([a-z])\2\2))\S+"
+)
+_RUN = re.compile(r"[ ._*-]+|(.)\1*", re.S)
+#: Longer passages seldom repeat and would fill the memory for known ones.
+LONGEST_KNOWN = 64
 _EDGE = " .,;:!?\"'()[]{}#*%&<>-_"
 #: Base letters of the accented ones in Latin-1, from 0xE0 on; a blank is no letter.
 _ACCENTED = "aaaaaaaceeeeiiiidnooooo ouuuuypy"
 
 
+CODES = 28
+PAIRS = CODES**2
+
+
 def _letter_codes() -> np.ndarray:
-    """From a Latin-1 byte to 1..26 for its letter, or 0."""
+    """From a Latin-1 byte to 1..26 for its letter, 27 for digits and signs like letters, or 0."""
     codes = np.zeros(256, dtype=np.int64)
     for byte in range(256):
         letter = chr(byte).lower() if byte < 128 else _ACCENTED[byte & 31] if byte >= 192 else " "
-        codes[byte] = ord(letter) - 96 if "a" <= letter <= "z" else 0
+        codes[byte] = ord(letter) - 96 if "a" <= letter <= "z" else 27 * (letter in STANDS_FOR or letter in "26")
     return codes
 
 
@@ -59,65 +71,102 @@ def trigram_model(docs: DataFrame) -> np.ndarray:
     codes = _letter_codes()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(27**3, dtype=np.int64)
+        total = np.zeros(CODES**3, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
                 x = codes[np.frombuffer(f"  {text or ''} ".encode("latin-1", "replace"), dtype=np.uint8)]
-                total += np.bincount(x[:-2] * 729 + x[1:-1] * 27 + x[2:], minlength=27**3)
+                total += np.bincount(x[:-2] * PAIRS + x[1:-1] * CODES + x[2:], minlength=CODES**3)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"trigram": seen, "n": total[seen]})
 
     counts = docs.select("text").mapInPandas(count, "trigram int, n long").groupBy("trigram").agg(F.sum("n").alias("n"))
     found = counts.toPandas()
-    table = np.full(27**3, 0.1)
+    table = np.full(CODES**3, 0.1)
     table[found["trigram"].to_numpy(dtype=int)] += found["n"].to_numpy(dtype=float)
-    table = table.reshape(27, 27, 27)
+    table = table.reshape(CODES, CODES, CODES)
     return np.log(table / table.sum(axis=2, keepdims=True))
 
 
-def decode(token: str, model: np.ndarray) -> str:
-    """The likeliest letters behind a token, its edges of punctuation left out.
+_CODES = _letter_codes()
+
+
+def readings(run: str, spaced: bool) -> list[tuple[str, float]]:
+    """What a run of equal characters, or a gap, may stand for, with the cost of each."""
+    sign, n = run[0], len(run)
+    if sign in " ._*-":
+        return [("", 0.0), (run, BREAK)] if spaced else [(run, 0.0)]
+    found = [(run, 0.0)]
+    for letter in STANDS_FOR.get(sign, sign if sign.isalpha() else ""):
+        swapped = SWAPPED * (letter != sign)
+        if letter != sign and n < 3:
+            found.append((letter * n, swapped * n))
+        elif n > 2:
+            found += [(letter * k, swapped * k + STRETCHED * (n - k)) for k in (1, 2)]
+    return found
+
+
+def coded(run: str, spaced: bool) -> list[tuple[str, float, list[int]]]:
+    """The readings of a run with their letter codes."""
+    code = lambda text: _CODES[np.frombuffer(text.encode("latin-1", "replace"), dtype=np.uint8)].tolist()
+    return [(text, cost, code(text)) for text, cost in readings(run, spaced)]
 
-    A sign may stand for its letters.  A run of three or more equal letters may
-    be one, two or all of them.  Tokens with signs but without letters are numbers
-    or decoration and stay as they are, as do characters with no reading.
+
+def decode(passage: str, model: list[float], spaced: bool = False, short_runs: Callable = coded) -> str:
+    """The likeliest reading of a passage, its edges of punctuation left out.
+
+    ``model`` holds the log probabilities of trigrams in order.  Gaps may close only
+    in passages of single characters (``spaced``).  ``short_runs`` may remember what
+    ``coded`` returns.  Passages without letters are
+    numbers or decoration and stay as they are.
     """
-    core = token.strip(_EDGE)
+    core = passage.strip(_EDGE)
     if not any(c.isalpha() for c in core):
-        return token
-    paths = {(0, 0): (0.0, "")}
+        return passage
+    # From the last two codes to the score and the reading, as a chain of its parts.
+    paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+    done: list[str] = []
+
+    def text_of(chain: tuple | None) -> str:
+        parts = []
+        while chain:
+            chain, part = chain
+            parts.append(part)
+        return "".join(reversed(parts))
+
     for match in _RUN.finditer(core):
-        sign, length = match[1], len(match[0])
-        letters = STANDS_FOR.get(sign, sign)
-        repeats = (1, 2) if length > 2 else (length,)
-        readings = [letter * n for letter in letters for n in repeats]
-        grown: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
-            for reading in readings:
-                x, y, total = a, b, score
-                for letter in reading:
-                    byte = letter.encode("latin-1", "replace")[0]
-                    z = int(_CODES[byte])
-                    total += model[x, y, z]
-                    x, y = y, z
-                if (x, y) not in grown or total > grown[x, y][0]:
-                    grown[x, y] = total, text + reading
+        grown: dict[int, tuple[float, tuple | None]] = {}
+        run = match[0]
+        for reading, cost, codes in (short_runs if len(run) < 8 else coded)(run, spaced):
+            for state, (score, chain) in paths.items():
+                total = score + cost
+                for code in codes:
+                    place = state * CODES + code
+                    total += model[place]
+                    state = place % PAIRS
+                if state not in grown or total > grown[state][0]:
+                    grown[state] = total, (chain, reading)
         paths = grown
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
-
-
-_CODES = _letter_codes()
+        if len(paths) == 1:
+            # Whatever follows, this is the best way here.
+            [(state, (score, chain))] = paths.items()
+            done.append(text_of(chain))
+            paths = {state: (score, None)}
+    best = max(paths.items(), key=lambda path: path[1][0] + model[path[0] * CODES])
+    return "".join(done) + text_of(best[1][1])
 
 
 def restorer(model: np.ndarray) -> Callable[[str], str]:
     """A function that lowers a text's case and undoes disguised spelling."""
-    known = lru_cache(1 << 17)(lambda token: decode(token, model))
+    flat = model.ravel().tolist()
+    short_runs = lru_cache(1 << 14)(coded)
+    fresh = lambda passage, spaced: decode(passage, flat, spaced, short_runs)
+    known = lru_cache(1 << 17)(fresh)
 
-    def restore(text: str) -> str:
-        text = _SPACED.sub(lambda m: re.sub(r"[ ._*-]", "", m[0]), text.lower())
-        return _NOISY.sub(lambda m: known(m[0]), text)
+    def restored(match: re.Match) -> str:
+        passage, spaced = match[0], match["spaced"] is not None
+        return (known if len(passage) <= LONGEST_KNOWN else fresh)(passage, spaced)
 
-    return restore
+    return lambda text: _DISGUISED.sub(restored, text.lower())
 
 
 def _byte_table() -> bytes:
@@ -190,21 +239,35 @@ def train(docs: DataFrame, labels: DataFrame, model: np.ndarray, per_class: int
     )
     size = {row["toxic"]: row["count"] for row in half.groupBy("toxic").count().collect()}
     odds = F.log((F.col("toxic") + 0.5) / (size.get(1, 0) + 1.0)) - F.log((F.col("clean") + 0.5) / (size.get(0, 0) + 1.0))
-    # Long texts hold many rare pieces by chance, so a piece must be common in toxic ones.
-    enough = max(MIN_DOCUMENTS, MIN_SHARE * size.get(1, 0))
-    kept = seen.where(F.col("toxic") >= enough).withColumn("odds", odds).where(F.col("odds") >= MIN_ODDS)
-    kept = kept.select("piece", "odds").toPandas().sort_values("piece")
-    found = ToxicPieces(kept["piece"].to_numpy(dtype=np.int64), kept["odds"].to_numpy(dtype=float))
-
-    total = F.pandas_udf(lambda texts: texts.map(found.total), "double")
-    fit = chosen.where("fit").select("toxic", total("text").alias("total")).toPandas().sort_values(["total", "toxic"])
-    x, y = np.minimum(fit["total"].to_numpy(dtype=float), 20.0), fit["toxic"].to_numpy(dtype=float)
+    kept = seen.where(F.col("toxic") >= MIN_DOCUMENTS).withColumn("odds", odds).where(F.col("odds") >= MIN_ODDS)
+    kept = kept.select("piece", "toxic", "odds").toPandas().sort_values("piece")
+
+    # Long texts hold many rare pieces by chance, so the other half tells how common a piece must be.
+    choices = []
+    for share in MIN_SHARES:
+        common = kept[kept["toxic"] >= share * size.get(1, 0)]
+        choices.append(ToxicPieces(common["piece"].to_numpy(dtype=np.int64), common["odds"].to_numpy(dtype=float)))
+    totals = F.pandas_udf(lambda texts: texts.map(lambda t: [choice.total(t) for choice in choices]), "array<double>")
+    fit = chosen.where("fit").select("toxic", totals("text").alias("totals")).toPandas()
+    if fit.empty:
+        return choices[-1]
+    y = fit["toxic"].to_numpy(dtype=float)
+    curves = [fit_curve(x, y) for x in np.minimum(np.stack(fit["totals"].to_list()), 20.0).T]
+    loss, slope, offset, best = min((*curve, -i) for i, curve in enumerate(curves))
+    return ToxicPieces(choices[-best].piece, choices[-best].weight, slope, offset)
+
+
+def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+    """The logistic curve from sums ``x`` to labels ``y``: its loss, slope and offset."""
+    order = np.lexsort((y, x))
+    x, y = x[order], y[order]
     slope, offset = 1.0, -3.0
     for _ in range(2000):
         error = 1 / (1 + np.exp(-(slope * x + offset))) - y
-        slope -= 0.05 * ((error * x).mean() + 1e-3 * slope) if len(x) else 0
-        offset -= 0.5 * error.mean() if len(x) else 0
-    return ToxicPieces(found.piece, found.weight, max(slope, 0.0), offset)
+        slope -= 0.05 * ((error * x).mean() + 1e-3 * slope)
+        offset -= 0.5 * error.mean()
+    slope = max(slope, 0.0)
+    return float(np.logaddexp(0, (1 - 2 * y) * (slope * x + offset)).mean()), slope, offset
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ tests.
 import collections
 import gzip
 import hashlib
+import itertools
 import os
 import re
 
@@ -272,9 +273,11 @@ def test_language_on_held_out_documents(spark, data_dir):
 
 
 def test_disguised_insults_are_restored(spark, data_dir):
-    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     restore = toxicity.restorer(toxicity.trigram_model(docs))
-    assert restore("You 1d10t, i d i o t! 4111111111111111") == "you idiot idiot 4111111111111111"
+    assert restore("You 1d10t, i d i o t! 4111111111111111") == "you idiot idiot! 4111111111111111"
+    assert restore("i d ! o t, f o o and f  o  o") == "idiot, foo and foo"
+    assert restore("covid19 of the 1990s and 1 2 3 4") == "covid19 of the 1990s and 1 2 3 4"
     known = [("you are an idiot today", 1), ("you are a friend today", 0)] * 60
     labels = spark.createDataFrame([(100 + i, y) for i, (_, y) in enumerate(known)], "doc_id long, toxic int")
     known = [(100 + i, f"{t} {i}x") for i, (t, _) in enumerate(known)]
@@ -282,3 +285,33 @@ def test_disguised_insults_are_restored(spark, data_dir):
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, labels).collect()}
     assert score[1] > 0.5 > score[2] and score[2] == score[3] == score[4]
     assert toxicity.score_toxicity(asked, labels.limit(0)).count() == 124
+
+
+def test_restored_passages_are_the_likeliest_of_all_readings():
+    rng = np.random.default_rng(4)
+    model = np.log(rng.dirichlet(np.full(toxicity.CODES, 0.3), toxicity.PAIRS) + 1e-9).ravel().tolist()
+
+    def score(text):
+        codes = [0, 0, *(toxicity._CODES[ord(c)] for c in text), 0]
+        return sum(model[(a * toxicity.CODES + b) * toxicity.CODES + c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+
+    for passage, spaced in [("1d10t", False), ("assshole", False), ("i d ! o t", True), ("a||b000", False), ("f.o..0 1", True)]:
+        runs = [toxicity.readings(m[0], spaced) for m in toxicity._RUN.finditer(passage)]
+        every = {}
+        for parts in itertools.product(*runs):
+            text, cost = "".join(t for t, _ in parts), sum(c for _, c in parts)
+            every[text] = max(every.get(text, -np.inf), cost + score(text))
+        assert every[toxicity.decode(passage, model, spaced)] == pytest.approx(max(every.values()))
+    assert len(toxicity.decode("q1" * 200_000, model)) >= 400_000
+
+
+def test_rare_insults_count(spark):
+    """The words are made up; each insult stands in fewer than 1% of the toxic documents."""
+    rng = np.random.default_rng(5)
+    word = lambda: "".join(rng.choice(list("abcdefghijklm"), 6))
+    insults = ["".join(rng.choice(list("nopqrstuvwxyz"), 7)) for _ in range(120)]
+    rows = [(i, f"{word()} {insults[i // 2 % 120] if i % 2 else word()} {word()}") for i in range(4000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4000)], "doc_id long, toxic int")
+    asked = [(9000 + i, f"{word()} {insult}") for i, insult in enumerate(insults)] + [(9900 + i, f"{word()} {word()}") for i in range(90)]
+    score = toxicity.score_toxicity(table(spark, rows + asked), labels).where("doc_id >= 9000").toPandas()
+    assert (score[score["doc_id"] < 9900]["score"] > 0.5).mean() > 0.9 and (score[score["doc_id"] >= 9900]["score"] < 0.5).all()
