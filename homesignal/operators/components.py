@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from homesignal.operators.scaling import moment_columns, moments_from_row
+from homesignal.operators.scaling import moment_columns, moments_from_row, pooled_moments
 
 MODEL_SCHEMA = StructType(
     [
@@ -79,8 +79,7 @@ class NoiseModel:
 
 def fit_noise_model(df: DataFrame, channels: Sequence[str]) -> NoiseModel:
     """Fit the model on complete rows of ``df`` (all keys pooled)."""
-    row = df.agg(*moment_columns(channels)).collect()[0].asDict()
-    return NoiseModel.from_correlation(channels, moments_from_row(row, channels).correlation())
+    return NoiseModel.from_correlation(channels, pooled_moments(df, channels).correlation())
 
 
 def fit_noise_models_by(df: DataFrame, channels: Sequence[str], by: str, min_rows: int = 10) -> DataFrame:

@@ -22,7 +22,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
@@ -44,39 +43,54 @@ def hotelling_limit(history: int = HISTORY_ROWS, alpha: float = 0.05) -> float:
     return (w * w - 1) / w * (alpha ** (-2.0 / (w - 2)) - 1.0)
 
 
+def running_moments(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and summed squared deviations (d x d) of the first 1, 2, ... rows of ``x``.
+
+    Every step adds a square, so nothing cancels, and equal rows give exactly 0.
+    """
+    n = np.arange(1, len(x) + 1)[:, None]
+    shifted = x - x[0]
+    mean = np.cumsum(shifted, axis=0) / n
+    step = np.zeros_like(x)
+    step[1:] = (shifted[1:] - mean[:-1]) * np.sqrt((n[1:] - 1) / n[1:])
+    return x[0] + mean, np.cumsum(step[:, :, None] * step[:, None, :], axis=0)
+
+
 def window_t2(
     x: np.ndarray,
     targets: np.ndarray,
     history: int,
     k: int = COMPONENTS,
     ratio: float = DEGENERATE_RATIO,
-    block: int = 256,
 ) -> np.ndarray:
     """T² of rows ``targets`` of ``x`` against the ``history`` rows before each.
 
     ``x`` is (n, d) in series order; every target index must be >= history.
-    Windows are centred on their own mean before the covariance is formed,
-    so large offsets lose no precision and a flat history gives exactly 0.
+    Cut into blocks of ``history`` rows, each window is the end of one block and
+    the beginning of the next.  Their running moments are merged, so a row costs
+    the same however long the history is, and only rows of the window count.
     """
     out = np.full(len(targets), np.nan)
-    if len(targets) == 0:
-        return out
-    windows = sliding_window_view(x, history, axis=0)  # windows[j] = x[j:j+history].T
-    for start in range(0, len(targets), block):
-        t = targets[start : start + block]
-        h = windows[t - history]  # (b, d, history)
-        mean = h.mean(axis=2)
-        centred = h - mean[:, :, None]
-        cov = np.matmul(centred, centred.transpose(0, 2, 1)) / (history - 1)
-        evals, evecs = np.linalg.eigh(cov)
+    block, offset = np.divmod(np.asarray(targets) - history, history)
+    for b in np.unique(block):
+        own = np.flatnonzero(block == b)
+        after = offset[own]
+        middle = (b + 1) * history
+        end_mean, end_squares = (m[::-1][after] for m in running_moments(x[middle - history : middle][::-1]))
+        # A window that is one whole block takes no row of the next one: its weight is 0.
+        next_mean, next_squares = (m[after - 1] for m in running_moments(x[middle : middle + history]))
+        next_squares[after == 0] = 0.0
+        gap = np.where(after[:, None] == 0, 0.0, next_mean - end_mean)
+        mean = end_mean + gap * (after / history)[:, None]
+        between = (after * (history - after) / history)[:, None, None] * gap[:, :, None] * gap[:, None, :]
+        evals, evecs = np.linalg.eigh((end_squares + next_squares + between) / (history - 1))
         lam = evals[:, ::-1][:, :k]
         vec = evecs[:, :, ::-1][:, :, :k]
-        proj = np.einsum("bd,bdk->bk", x[t] - mean, vec)
-        degenerate = lam[:, k - 1] <= ratio * lam[:, 0]
+        proj = np.einsum("bd,bdk->bk", x[targets[own]] - mean, vec)
         with np.errstate(divide="ignore", invalid="ignore"):
             score = (proj * proj / lam).sum(axis=1)
-        score[degenerate] = np.nan
-        out[start : start + len(t)] = score
+        score[lam[:, k - 1] <= ratio * lam[:, 0]] = np.nan
+        out[own] = score
     return out
 
 

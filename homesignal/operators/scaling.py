@@ -7,11 +7,12 @@ pass, with Spark's numerically stable merge of partial moments.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,10 +60,38 @@ def moments_from_row(row: Mapping, channels: Sequence[str]) -> Moments:
     return Moments(tuple(channels), int(row["n"]), mean, cov)
 
 
+def merged_moments(parts: Iterable[tuple[int, np.ndarray, np.ndarray]], d: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, mean and summed squared deviations (d x d) of several parts together."""
+    n, mean, squares = 0, np.zeros(d), np.zeros((d, d))
+    for m, other, more in parts:
+        if m:
+            gap = other - mean
+            squares = squares + more + np.outer(gap, gap) * (n * m / (n + m))
+            mean = mean + gap * (m / (n + m))
+            n += m
+    return n, mean, squares
+
+
 def pooled_moments(df: DataFrame, channels: Sequence[str]) -> Moments:
-    """Moments of complete rows pooled over all keys (one aggregate, O(d²) result)."""
-    row = df.agg(*moment_columns(channels)).collect()[0].asDict()
-    return moments_from_row(row, channels)
+    """Moments of complete rows pooled over all keys.
+
+    Each partition gives one row of O(d²) numbers, whatever its size.
+    """
+    d = len(channels)
+
+    def measured(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+        x = pdf.to_numpy(dtype=np.float64)
+        # Shifted by its first row, a channel that never changes has no deviation at all.
+        mean = x[0] + (x - x[0]).mean(axis=0)
+        return len(x), mean, (x - mean).T @ (x - mean)
+
+    def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, mean, squares = merged_moments((measured(pdf) for pdf in parts if len(pdf)), d)
+        yield pd.DataFrame({"n": [n], "mean": [mean], "squares": [squares.ravel()]})
+
+    rows = df.select(*channels).mapInPandas(measure, "n long, mean array<double>, squares array<double>").collect()
+    n, mean, squares = merged_moments(((r["n"], np.array(r["mean"]), np.reshape(r["squares"], (d, d))) for r in rows), d)
+    return Moments(tuple(channels), n, mean if n else np.full(d, np.nan), squares / max(n - 1, 1))
 
 
 def scaler_frame(df: DataFrame, channels: Sequence[str]) -> DataFrame:

@@ -3,22 +3,60 @@
 The frame covers ``before`` rows before and ``after`` rows after the current
 one (6 and 5 by default, 12 rows in all), counts rows rather than time, and
 shrinks at the ends of a series.  Nulls are skipped; an even number of values
-averages the middle two; an all-null frame gives null.  ``percentile(c, 0.5)``
-interpolates exactly, so it is the median the frame needs.
+averages the middle two; an all-null frame gives null.
+
+Rows are cut into chunks with the neighbours their frames need, and each chunk's
+frames are sorted with NumPy, all channels at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from homesignal.functions.calendar import utc_date
 from homesignal.operators.ordering import number_rows, overlapping_chunks
 
 MEDIAN_BEFORE = 6
 MEDIAN_AFTER = 5
+#: Rows whose frames are sorted together.
+FRAME_ROWS = 4096
+
+
+def frame_medians(values: np.ndarray, before: int, after: int) -> np.ndarray:
+    """Median of each row's frame per column, NaN meaning no value; frames shrink at both ends."""
+    gap = [np.full((n, values.shape[1]), np.nan) for n in (before, after)]
+    frames = sliding_window_view(np.concatenate([gap[0], values, gap[1]]), before + 1 + after, axis=0)
+    out = np.empty(values.shape)
+    for start in range(0, len(values), FRAME_ROWS):
+        ordered = np.sort(frames[start : start + FRAME_ROWS], axis=2)
+        n = np.count_nonzero(~np.isnan(ordered), axis=2)[:, :, None]
+        middle = [np.take_along_axis(ordered, i, axis=2)[:, :, 0] for i in (np.maximum(n - 1, 0) // 2, n // 2)]
+        out[start : start + FRAME_ROWS] = 0.5 * middle[0] + 0.5 * middle[1]
+    return out
+
+
+def _smooth_chunks(numbered: DataFrame, channels: Sequence[str], by: Sequence[str], before: int, after: int, chunk_rows: int) -> DataFrame:
+    """Medians of rows numbered by ``seq`` within ``by``, chunk by chunk."""
+    chunks = overlapping_chunks(numbered, "seq", chunk_rows, before, after)
+    fields = [StructField(f.name, DoubleType() if f.name in channels else f.dataType) for f in chunks.schema if f.name != "own"]
+
+    def smooth(table: pa.Table) -> pa.Table:
+        table = table.sort_by("seq")
+        values = np.column_stack([table[c].to_numpy().astype(np.float64) for c in channels])
+        medians = frame_medians(values, before, after)
+        for i, c in enumerate(channels):
+            column = pa.array(medians[:, i], from_pandas=True)
+            table = table.set_column(table.column_names.index(c), c, column)
+        return table.filter(table["own"]).drop_columns("own")
+
+    return chunks.groupBy(*by, "chunk").applyInArrow(smooth, StructType(fields))
 
 
 def rolling_median(
@@ -34,18 +72,11 @@ def rolling_median(
 
     Channels must already have NaN turned into null.  Rows are numbered per
     series, cut into chunks of ``chunk_rows`` with ``before``/``after`` rows of
-    context, and the window runs per (series, chunk): a hot unit is spread over
+    context, and smoothed per (series, chunk): a hot unit is spread over
     many tasks instead of one.  Returns the input columns plus ``seq`` and
     ``chunk`` (the chunk that owns the row).
     """
-    numbered = number_rows(df, by, order)
-    chunks = overlapping_chunks(numbered, "seq", chunk_rows, before, after)
-    frame = Window.partitionBy(*by, "chunk").orderBy("seq").rowsBetween(-before, after)
-    return (
-        chunks.withColumns({c: F.percentile(F.col(c), F.lit(0.5)).over(frame) for c in channels})
-        .where(F.col("own"))
-        .drop("own")
-    )
+    return _smooth_chunks(number_rows(df, by, order), channels, by, before, after, chunk_rows)
 
 
 def daily_rolling_median(
@@ -55,16 +86,10 @@ def daily_rolling_median(
     order: Sequence[str] = ("ts", "reading_id"),
     before: int = MEDIAN_BEFORE,
     after: int = MEDIAN_AFTER,
+    chunk_rows: int = 4096,
 ) -> DataFrame:
-    """The moving median restarted every UTC day; frames never cross a day.
-
-    A (unit, day) partition is bounded by the logger rate, so the window needs
-    no chunking.
-    """
+    """The moving median restarted every UTC day; frames never cross a day."""
     day = "_median_day"
-    frame = Window.partitionBy(*by, day).orderBy(*order).rowsBetween(-before, after)
-    return (
-        df.withColumn(day, utc_date(order[0]))
-        .withColumns({c: F.percentile(F.col(c), F.lit(0.5)).over(frame) for c in channels})
-        .drop(day)
-    )
+    rows = Window.partitionBy(*by, day).orderBy(*order)
+    numbered = df.withColumn(day, utc_date(order[0])).withColumn("seq", F.row_number().over(rows).cast("long") - 1)
+    return _smooth_chunks(numbered, channels, [*by, day], before, after, chunk_rows).select(*df.columns)

@@ -122,3 +122,19 @@ def test_windows_never_cross_units(spark):
 def test_outlier_limit():
     assert round(hotelling_limit(360, 0.05), 4) == OUTLIER_LIMIT
     assert round(hotelling_limit(360, 0.01), 4) == 9.3819
+
+
+def test_a_score_costs_the_same_for_a_longer_history():
+    import time
+
+    x = np.random.default_rng(1).normal(size=(9000, 9))
+
+    def seconds(history):
+        times = []
+        for _ in range(3):
+            begin = time.perf_counter()
+            window_t2(x, np.arange(6000, 9000), history)
+            times.append(time.perf_counter() - begin)
+        return min(times)
+
+    assert seconds(3000) < 5 * seconds(300)
