@@ -2,103 +2,62 @@
 
 A home's state is what its next score needs: the readings around the moving
 median's end and the last 360 corrected ones.  A micro-batch therefore costs in
-proportion to its own readings, however long a home has been monitored.
+proportion to its own readings and the number of homes, however long these have
+been monitored.  Its readings are smoothed and scored in chunks, so a long backlog
+of one home is spread over many tasks.
 
 A reading is scored once the five readings after it have arrived, because its
 median looks that far ahead.  Readings that come after a later one was already taken
 up, repeated deliveries included, can't change scores that went out; they are
 passed on marked ``late``, and ``plans.refresh`` puts their days right.
-
-The readings of one home and micro-batch are held in memory together.  Let
-``max_files_per_trigger`` bound a micro-batch when a long backlog is replayed.
 """
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from homesignal.functions.calendar import instant
+from homesignal.functions.values import any_null
 from homesignal.operators.components import NoiseModel
-from homesignal.operators.hotelling import HISTORY_ROWS, INLIER_LIMIT, window_t2
-from homesignal.operators.smoothing import MEDIAN_AFTER, MEDIAN_BEFORE
+from homesignal.operators.deliveries import channels_nan_as_null
+from homesignal.operators.hotelling import HISTORY_ROWS, flag_events, rolling_t2
+from homesignal.operators.ordering import first_n
+from homesignal.operators.scaling import affine
+from homesignal.operators.smoothing import MEDIAN_AFTER, MEDIAN_BEFORE, rolling_median
 from homesignal.plans import events
+from homesignal.plans.events import CH, KEYS
 from homesignal.plans.settings import CAMPAIGN, Periods
-from homesignal.sources.schemas import GAS_CHANNELS
 from homesignal.streaming.jobs import _paths, _run
 from homesignal.streaming.sources import stream_table
 
-SCORE_SCHEMA = "unit_id long, reading_id long, micros long, t2 double, event int, late boolean"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def median_frames(values: np.ndarray, first: int) -> np.ndarray:
-    """Moving medians of the rows from ``first`` on whose following rows are all there; NaN where a frame has no value."""
-    ready = len(values) - MEDIAN_AFTER
-    if ready <= first:
-        return np.empty((0, values.shape[1]))
-    padded = np.concatenate([np.full((MEDIAN_BEFORE, values.shape[1]), np.nan), values])
-    frames = sliding_window_view(padded, MEDIAN_BEFORE + 1 + MEDIAN_AFTER, axis=0)[first:ready]
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore", RuntimeWarning)
-        return np.nanmedian(frames, axis=2)
-
-
-class HomeScorer(StatefulProcessor):
-    """Scores one home's readings in time order against its last 360.
-
-    ``matrix`` and ``offset`` take smoothed channels to standardized ones without drift.
-    """
-
-    def __init__(self, matrix: np.ndarray, offset: np.ndarray):
-        self.matrix, self.offset = matrix, offset
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        # Arrays are kept as bytes: readings as (time, id) and channels, then the corrected history.
-        self.state = handle.getValueState("recent", "keys binary, channels binary, smoothed int, history binary")
+SCORE_SCHEMA = "unit_id long, reading_id long, ts timestamp, t2 double, event int, late boolean"
+#: ``corrected`` rows are a home's history, the others its last readings; ``scored`` ones have gone out.
+STATE_SCHEMA = f"unit_id long, reading_id long, ts timestamp, {', '.join(f'{c} double' for c in CH)}, scored boolean, corrected boolean"
 
-    def close(self) -> None:
-        pass
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        width = len(GAS_CHANNELS)
-        keys, channels, done, history = self.state.get() if self.state.exists() else (b"", b"", 0, b"")
-        keys = np.frombuffer(keys, dtype=np.int64).reshape(-1, 2)
-        channels = np.frombuffer(channels).reshape(-1, width)
-        history = np.frombuffer(history).reshape(-1, width)
+def latest_rows(df: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` rows of each home, numbered backwards in ``pos``."""
+    return first_n(df, n, ["unit_id"], [F.desc("ts"), F.desc("reading_id")])
 
-        batch = pd.concat(list(rows)).sort_values("received", kind="stable").drop_duplicates("reading_id", keep="last")
-        batch = batch.sort_values(["micros", "reading_id"], ignore_index=True)
-        last = tuple(keys[-1]) if len(keys) else (np.iinfo(np.int64).min, 0)
-        late = (batch["micros"] < last[0]) | ((batch["micros"] == last[0]) & (batch["reading_id"] <= last[1]))
-        yield self.result(key, batch.loc[late, ["micros", "reading_id"]].to_numpy(), np.nan, True)
 
-        new = batch[~late]
-        keys = np.concatenate([keys, new[["micros", "reading_id"]].to_numpy(dtype=np.int64)])
-        channels = np.concatenate([channels, new[GAS_CHANNELS].to_numpy(dtype=np.float64)])
-        smooth = median_frames(channels, done)
-        complete = ~np.isnan(smooth).any(axis=1)
-        corrected = np.concatenate([history, smooth[complete] @ self.matrix.T + self.offset])
-        t2 = np.full(len(corrected), np.nan)
-        t2[HISTORY_ROWS:] = window_t2(corrected, np.arange(HISTORY_ROWS, len(corrected)), HISTORY_ROWS)
-        yield self.result(key, keys[done : done + len(smooth)][complete], t2[len(history) :], False)
+def split_late(batch: DataFrame, recent: DataFrame) -> DataFrame:
+    """The latest delivery of each reading, marked ``late`` if its home is already past it."""
+    row = F.max_by(F.struct("ts", *CH), "received_at").alias("row")
+    new = batch.groupBy("unit_id", "reading_id").agg(row).select("unit_id", "reading_id", "row.*")
+    place = F.struct("ts", "reading_id")
+    last = recent.groupBy("unit_id").agg(F.max(place).alias("last"))
+    return channels_nan_as_null(new).join(last, "unit_id", "left").withColumn("late", F.coalesce(place <= F.col("last"), F.lit(False))).drop("last")
 
-        done += len(smooth)
-        begin = max(0, done - MEDIAN_BEFORE)
-        self.state.update((keys[begin:].tobytes(), channels[begin:].tobytes(), done - begin, corrected[-HISTORY_ROWS:].tobytes()))
 
-    @staticmethod
-    def result(key, keys: np.ndarray, t2, late: bool) -> pd.DataFrame:
-        out = pd.DataFrame({"unit_id": key[0], "reading_id": keys[:, 1], "micros": keys[:, 0]})
-        return out.assign(t2=t2, event=(np.broadcast_to(t2, len(keys)) < INLIER_LIMIT).astype(np.int32), late=late)
+def score_ready(series: DataFrame, history: DataFrame, matrix, offset) -> DataFrame:
+    """Corrected rows with their scores: each home's ``history``, and the readings of ``series`` that are due."""
+    waiting = series.groupBy("unit_id").agg((F.count(F.lit(1)) - MEDIAN_AFTER).alias("ready"))
+    due = rolling_median(series, CH).join(waiting, "unit_id").where(~F.col("scored") & (F.col("seq") < F.col("ready")))
+    corrected = affine(due.where(~any_null(CH)), CH, matrix, offset, CH).select(*KEYS, *CH, "scored")
+    return flag_events(rolling_t2(history.unionByName(corrected), CH, carry=[*KEYS, *CH, "scored"]))
 
 
 def start_reading_scores(
@@ -114,20 +73,30 @@ def start_reading_scores(
     wait: bool = True,
 ) -> StreamingQuery:
     """Append a score for every monitored reading to ``output_path``, exactly once, over restarts."""
-    readings = (
-        stream_table(spark, source_root, "gas_readings", max_files_per_trigger)
-        .where(F.col("ts") < instant(periods.monitored_end))
-        .select("unit_id", "reading_id", F.unix_micros("ts").alias("micros"), F.unix_micros("received_at").alias("received"), *GAS_CHANNELS)
-    )
-    scorer = HomeScorer(*events.frozen_map(model, mean, std))
-    scores = readings.groupBy("unit_id").transformWithStateInPandas(scorer, SCORE_SCHEMA, "Append", "None")
-    scores = scores.select("unit_id", "reading_id", F.timestamp_micros("micros").alias("ts"), F.nanvl("t2", F.lit(None)).alias("t2"), "event", "late")
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return _run(scores.writeStream.format("parquet").outputMode("append").option("path", output_path), checkpoint_path, wait)
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    readings = stream_table(spark, source_root, "gas_readings", max_files_per_trigger).where(F.col("ts") < instant(periods.monitored_end))
+    matrix, offset = events.frozen_map(model, mean, std)
+    # A batch that is repeated finds the state before it untouched: two copies take turns.
+    states = [f"{checkpoint_path.rstrip('/')}/homes/{i}" for i in (0, 1)]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = session.read.schema(STATE_SCHEMA).parquet(states[(batch_id - 1) % 2]) if batch_id else session.createDataFrame([], STATE_SCHEMA)
+        recent = before.where(~F.col("corrected")).drop("corrected")
+        new = split_late(batch.select(*KEYS, "received_at", *CH), recent)
+        series = recent.unionByName(new.where(~F.col("late")).drop("late").withColumn("scored", F.lit(False)))
+        scored = score_ready(series, before.where("corrected").drop("corrected"), matrix, offset).persist(StorageLevel.DISK_ONLY)
+        try:
+            late = new.where("late").select(*KEYS, F.lit(None).cast("double").alias("t2"), F.lit(0).alias("event"), "late")
+            out = scored.where(~F.col("scored")).select(*KEYS, "t2", "event", F.lit(False).alias("late")).unionByName(late)
+            out.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch={batch_id}")
+            kept = latest_rows(series, MEDIAN_BEFORE + MEDIAN_AFTER).withColumn("scored", F.col("pos") > MEDIAN_AFTER)
+            past = latest_rows(scored, HISTORY_ROWS).withColumn("scored", F.lit(True))
+            state = [df.select(*KEYS, *CH, "scored", F.lit(c).alias("corrected")) for df, c in ((kept, False), (past, True))]
+            state[0].unionByName(state[1]).write.mode("overwrite").parquet(states[batch_id % 2])
+        finally:
+            scored.unpersist()
+
+    return _run(readings.writeStream.foreachBatch(update), checkpoint_path, wait)
 
 
 def stream_reading_scores(
@@ -137,4 +106,4 @@ def stream_reading_scores(
     path, checkpoint = _paths(spark, "reading-scores", output_path, checkpoint_path)
     out = f"{path.rstrip('/')}/scores"
     start_reading_scores(spark, root, out, checkpoint, events.noise_model(spark, root), *events.frozen_scaler(spark, root))
-    return spark.read.parquet(out)
+    return spark.read.schema(SCORE_SCHEMA).parquet(out)

@@ -68,3 +68,19 @@ def test_late_and_repeated_readings_are_passed_on(spark, fitted, tmp_path):
     assert late.count() == spark.read.parquet(f"{landing}/gas_readings.parquet/b.parquet").count()
     assert late.where("t2 is not null or event = 1").isEmpty()
     assert scores(spark.read.parquet(out).where("not late")) == before
+
+
+def test_a_long_backlog_of_one_home_is_scored_in_chunks(spark):
+    import numpy as np
+
+    from homesignal.plans.events import CH
+    from homesignal.streaming.scoring import score_ready
+
+    # Made-up readings of a single home, one a minute.
+    at = F.timestamp_seconds(F.lit(1768000000) + F.col("id") * 60).alias("ts")
+    channels = [F.randn(i).alias(c) for i, c in enumerate(CH)]
+    series = spark.range(10000).select(F.lit(1).cast("long").alias("unit_id"), F.col("id").alias("reading_id"), at, *channels, F.lit(False).alias("scored"))
+    scored = score_ready(series, series.limit(0), np.eye(len(CH)), np.zeros(len(CH)))
+    assert scored.count() == 10000 - 5
+    in_python = [line for line in scored._jdf.queryExecution().toString().splitlines() if "FlatMapGroupsIn" in line]
+    assert in_python and all("chunk" in line for line in in_python)
