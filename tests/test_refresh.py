@@ -74,6 +74,19 @@ def test_a_refresh_reads_only_the_history_it_needs(spark):
     assert START.date() < row.read_from < row.from_day
 
 
+def test_a_first_refresh_looks_for_no_earlier_readings(spark, scratch, scoring, monkeypatch):
+    from homesignal.plans import refresh
+
+    def unexpected(*_):
+        raise AssertionError("a first refresh has nothing to compare deliveries with")
+
+    monkeypatch.setattr(refresh, "affected_days", unexpected)
+    readings = spark.createDataFrame(made_up_readings(), TABLES["gas_readings"]).where(F.col("ts") < instant("2026-02-08"))
+    got = refresh_activity_maps(spark, readings, f"{scratch}/state", *scoring)
+    wanted = full_maps(readings, scoring)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, wanted.select(*got.columns).collect()))
+
+
 def test_reingest_leaves_no_moved_reading_behind(spark, tmp_path):
     rows = made_up_readings()[:3]
     for part in ("a", "b"):
