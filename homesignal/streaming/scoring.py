@@ -106,4 +106,4 @@ def stream_reading_scores(
     path, checkpoint = _paths(spark, "reading-scores", output_path, checkpoint_path)
     out = f"{path.rstrip('/')}/scores"
     start_reading_scores(spark, root, out, checkpoint, events.noise_model(spark, root), *events.frozen_scaler(spark, root))
-    return spark.read.schema(SCORE_SCHEMA).parquet(out)
+    return spark.read.schema(SCORE_SCHEMA).parquet(out).drop("batch")
