@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
 
-from homesignal.operators.ordering import number_rows, overlapping_chunks
+from homesignal.operators.ordering import number_blocks, number_rows, overlapping_chunks, spread
 
 HISTORY_ROWS = 360
 COMPONENTS = 2
@@ -44,8 +44,9 @@ def hotelling_limit(history: int = HISTORY_ROWS, alpha: float = 0.05) -> float:
 
 
 def running_moments(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and summed squared deviations (d x d) of the first 1, 2, ... rows of ``x``.
+    """Mean and summed squared deviations of the first 1, 2, ... rows of ``x``.
 
+    The squares are those of the lower triangle, pair by pair as in ``np.tril_indices``.
     Every step adds a square, so nothing cancels, and equal rows give exactly 0.
     """
     n = np.arange(1, len(x) + 1)[:, None]
@@ -53,7 +54,8 @@ def running_moments(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mean = np.cumsum(shifted, axis=0) / n
     step = np.zeros_like(x)
     step[1:] = (shifted[1:] - mean[:-1]) * np.sqrt((n[1:] - 1) / n[1:])
-    return x[0] + mean, np.cumsum(step[:, :, None] * step[:, None, :], axis=0)
+    i, j = np.tril_indices(x.shape[1])
+    return x[0] + mean, np.cumsum(step[:, i] * step[:, j], axis=0)
 
 
 def window_t2(
@@ -72,6 +74,7 @@ def window_t2(
     """
     out = np.full(len(targets), np.nan)
     block, offset = np.divmod(np.asarray(targets) - history, history)
+    low = np.tril_indices(x.shape[1])
     for b in np.unique(block):
         own = np.flatnonzero(block == b)
         after = offset[own]
@@ -82,8 +85,10 @@ def window_t2(
         next_squares[after == 0] = 0.0
         gap = np.where(after[:, None] == 0, 0.0, next_mean - end_mean)
         mean = end_mean + gap * (after / history)[:, None]
-        between = (after * (history - after) / history)[:, None, None] * gap[:, :, None] * gap[:, None, :]
-        evals, evecs = np.linalg.eigh((end_squares + next_squares + between) / (history - 1))
+        between = (after * (history - after) / history)[:, None] * gap[:, low[0]] * gap[:, low[1]]
+        cov = np.zeros((len(own), x.shape[1], x.shape[1]))
+        cov[:, low[0], low[1]] = (end_squares + next_squares + between) / (history - 1)
+        evals, evecs = np.linalg.eigh(cov, UPLO="L")
         lam = evals[:, ::-1][:, :k]
         vec = evecs[:, :, ::-1][:, :, :k]
         proj = np.einsum("bd,bdk->bk", x[targets[own]] - mean, vec)
@@ -94,7 +99,15 @@ def window_t2(
     return out
 
 
-def _chunk_scorer(channels, carry, history, k, ratio):
+def _mapped(x: np.ndarray, matrix: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """offset + matrix . row, summed column by column so that equal rows stay exactly equal."""
+    out = np.tile(np.asarray(offset, dtype=np.float64), (len(x), 1))
+    for i in range(x.shape[1]):
+        out += x[:, i, None] * matrix[:, i]
+    return out
+
+
+def _chunk_scorer(channels, carry, history, k, ratio, scaling):
     out_cols = [*carry, "seq", "history_rows", "t2"]
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -102,6 +115,8 @@ def _chunk_scorer(channels, carry, history, k, ratio):
         own = pdf["own"].to_numpy(dtype=bool)
         seq = pdf["seq"].to_numpy(dtype=np.int64)
         x = pdf[list(channels)].to_numpy(dtype=np.float64)
+        if scaling is not None:
+            x = _mapped(x, *scaling)
         targets = np.flatnonzero(own & (seq >= history))
         if len(targets) and targets[0] < history:
             raise RuntimeError("chunk is missing history context rows")
@@ -124,9 +139,16 @@ def rolling_t2(
     k: int = COMPONENTS,
     chunk_rows: int = 4096,
     ratio: float = DEGENERATE_RATIO,
+    scaling: tuple[np.ndarray, np.ndarray] | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Score every row of ``df`` (complete channels) against its trailing history.
 
+    Rows that come with their ``block`` and ``place`` (see ``complete_medians``) are
+    numbered by these, others by ``order``.  ``scaling``, a matrix and an offset, is
+    applied to the channels before scoring; carried channels keep their values.
+    With ``rows``, the number of rows in ``df``, tasks are sized by their work.
+
     Returns ``by`` + ``carry`` + ``seq``, ``history_rows`` (rows available,
     at most ``history``) and ``t2``.  ``carry`` columns pass through; select
     only what is needed before calling, since Spark cannot prune columns
@@ -135,7 +157,9 @@ def rolling_t2(
     by, carry, channels = list(by), list(carry), list(channels)
     if chunk_rows < history:
         raise ValueError("chunk_rows must be at least the history length")
-    numbered = number_rows(df.select(*dict.fromkeys([*by, *order, *carry, *channels])), by, order)
+    placed = {"block", "place"} <= set(df.columns)
+    needed = df.select(*dict.fromkeys([*by, *carry, *channels, *(["block", "place"] if placed else order)]))
+    numbered = number_blocks(needed, by) if placed else number_rows(needed, by, order)
     chunks = overlapping_chunks(numbered, "seq", chunk_rows, before=history)
     types = {f.name: f.dataType for f in df.schema.fields}
     ts_cols = [c for c in carry if isinstance(types[c], TimestampType)]
@@ -146,9 +170,10 @@ def rolling_t2(
     schema = StructType(
         [*fields, StructField("seq", LongType()), StructField("history_rows", IntegerType()), StructField("t2", DoubleType())]
     )
-    scored = chunks.select(*keep, *[c for c in channels if c not in keep], "seq", "chunk", "own").groupBy(
-        *by, "chunk"
-    ).applyInPandas(_chunk_scorer(channels, keep, history, k, ratio), schema)
+    chunks = chunks.select(*keep, *[c for c in channels if c not in keep], "seq", "chunk", "own")
+    if rows is not None:
+        chunks = spread(chunks, [*by, "chunk"], rows)
+    scored = chunks.groupBy(*by, "chunk").applyInPandas(_chunk_scorer(channels, keep, history, k, ratio, scaling), schema)
     return scored.withColumns({c: F.timestamp_micros(F.col(c)) for c in ts_cols})
 
 

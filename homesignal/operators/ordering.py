@@ -17,6 +17,19 @@ from pyspark.sql import functions as F
 from homesignal.functions.calendar import utc_date
 
 
+#: Rows that one task works on where Python does much for each.
+TASK_ROWS = 100_000
+
+
+def spread(df: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+    """Group ``df``, about ``rows`` rows, by ``by`` into tasks of similar work.
+
+    Spark sizes tasks by their bytes, which leaves most cores idle at the end of
+    a step that takes long for few bytes.
+    """
+    return df.repartition(rows // TASK_ROWS + 1, *by)
+
+
 def number_rows(
     df: DataFrame,
     by: Sequence[str],
@@ -78,6 +91,50 @@ def overlapping_chunks(
     )
 
 
+def day_blocks(df: DataFrame, by: Sequence[str], ts: str = "ts", size: int = 4096, before: int = 0, after: int = 0) -> DataFrame:
+    """Cut series into blocks of whole UTC days that start about every ``size`` rows.
+
+    One row per key and ``day``: its own ``block``, and the first and last block
+    that need the day's rows, because they lie within ``before`` rows ahead of the
+    block or ``after`` rows behind it.  Rows that join this table reach their
+    block in one shuffle, without being numbered first.
+    """
+    series = Window.partitionBy(*by).orderBy("day")
+    days = df.groupBy(*by, utc_date(ts).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    end = F.sum("n").over(series)
+    days = days.select(*by, "day", (end - F.col("n")).alias("start"), end.alias("end"))
+    days = days.withColumn("block", F.floor(F.col("start") / size).cast("long"))
+    # Every day listed has a row, so days further off than that many are never needed.
+    near = F.collect_list(F.struct("block", "start", "end"))
+    days = days.withColumns(
+        {
+            "_next": near.over(series.rowsBetween(1, max(before, 1))),
+            "_last": near.over(series.rowsBetween(-max(after, 1), -1)),
+        }
+    )
+    needed_by = F.filter("_next", lambda d: d["start"] - F.col("end") < before)
+    needs = F.filter("_last", lambda d: F.col("start") - d["end"] < after)
+    return days.select(
+        *by,
+        "day",
+        (F.col("end") - F.col("start")).alias("n"),
+        "block",
+        F.coalesce(F.array_min(needs["block"]), "block").alias("first_block"),
+        F.coalesce(F.array_max(needed_by["block"]), "block").alias("last_block"),
+    )
+
+
+def number_blocks(df: DataFrame, by: Sequence[str], block: str = "block", place: str = "place", out: str = "seq") -> DataFrame:
+    """Add ``out``, each row's position in its series, from its position in its block.
+
+    Only one row per block is sorted and sent to every executor; the rows stay where they are.
+    """
+    before = Window.partitionBy(*by).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*by, block).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*by, block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return df.join(F.broadcast(offsets), [*by, block]).withColumn(out, F.col("_off") + F.col(place)).drop("_off", block, place)
+
+
 def first_n(df: DataFrame, n: int, by: Sequence[str], order: Sequence[str], pos: str = "pos") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered 1..n in ``pos``.
 

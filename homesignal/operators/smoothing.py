@@ -15,13 +15,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from homesignal.functions.calendar import utc_date
-from homesignal.operators.ordering import number_rows, overlapping_chunks
+from homesignal.operators.ordering import number_rows, overlapping_chunks, spread
 
 MEDIAN_BEFORE = 6
 MEDIAN_AFTER = 5
@@ -79,6 +80,42 @@ def rolling_median(
     return _smooth_chunks(number_rows(df, by, order), channels, by, before, after, chunk_rows)
 
 
+def complete_medians(
+    df: DataFrame,
+    days: DataFrame,
+    channels: Sequence[str],
+    rows: int,
+    by: Sequence[str] = ("unit_id",),
+    order: Sequence[str] = ("ts", "reading_id"),
+    before: int = MEDIAN_BEFORE,
+    after: int = MEDIAN_AFTER,
+) -> DataFrame:
+    """The moving median of long series, without rows that have no value in some channel.
+
+    ``days`` are the ``day_blocks`` of ``df`` for the same frame, ``rows`` is about
+    how many rows it has.  Returns the
+    input columns plus ``block`` and the row's ``place`` among the block's rows.
+    """
+    columns = df.columns
+    blocks = df.withColumn("day", utc_date(order[0])).join(days.drop("n").withColumnRenamed("block", "_own"), [*by, "day"])
+    blocks = blocks.withColumn("block", F.explode(F.sequence("first_block", "last_block")))
+    blocks = blocks.select(*columns, "block", (F.col("block") == F.col("_own")).alias("own"))
+    fields = [StructField(f.name, DoubleType() if f.name in channels else f.dataType) for f in blocks.schema if f.name != "own"]
+
+    def smooth(table: pa.Table) -> pa.Table:
+        keys = [(c, "ascending") for c in order]
+        table = table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start"))
+        medians = frame_medians(np.column_stack([table[c].to_numpy().astype(np.float64) for c in channels]), before, after)
+        kept = table["own"].to_numpy() & ~np.isnan(medians).any(axis=1)
+        medians, table = medians[kept], table.drop_columns("own").filter(pa.array(kept))
+        for i, c in enumerate(channels):
+            table = table.set_column(table.column_names.index(c), c, pa.array(medians[:, i]))
+        return table.append_column("place", pa.array(np.arange(len(table))))
+
+    placed = StructType([*fields, StructField("place", LongType())])
+    return spread(blocks, [*by, "block"], rows).groupBy(*by, "block").applyInArrow(smooth, placed)
+
+
 def daily_rolling_median(
     df: DataFrame,
     channels: Sequence[str],

@@ -11,8 +11,8 @@ The main job turns raw readings into a date x hour map of detected activity:
    previous 360 readings with a two-component Hotelling T²;
 6. label events and count them per UTC date and hour.
 
-Smoothed rows are written once and reused by the moment aggregate and
-the scoring pass.  Pooled moments are the only data that reach the driver.
+Current readings and smoothed rows are written once: the baseline and the monitored
+period share the first, the moment aggregate and the scoring pass the second.  Pooled moments are the only data that reach the driver.
 """
 
 from __future__ import annotations
@@ -23,22 +23,25 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesignal.functions.calendar import instant, to_utc_datetime
+from homesignal.functions.calendar import instant, to_utc_datetime, utc_date
 from homesignal.functions.values import any_null
 from homesignal.operators.activity import activity_map, hourly_events as hourly_event_counts
 from homesignal.operators.components import NoiseModel, captured_variance_by, component_scores, fit_noise_model, removal_matrix
 from homesignal.operators.deliveries import channels_nan_as_null, clean_readings
 from homesignal.operators.hotelling import HISTORY_ROWS, flag_events, rolling_t2
+from homesignal.operators.ordering import day_blocks
 from homesignal.operators.scaling import Moments, affine, pooled_moments, scaler_frame, standardize
-from homesignal.operators.smoothing import daily_rolling_median, rolling_median
+from homesignal.operators.smoothing import MEDIAN_AFTER, MEDIAN_BEFORE, complete_medians, daily_rolling_median, rolling_median
 from homesignal.plans.settings import CAMPAIGN, Periods
-from homesignal.plans.workspace import materialize
+from homesignal.plans.workspace import materialize, scratch_path
 from homesignal.sources import tables
 from homesignal.sources.models import load_model, save_model, save_table, try_read
 from homesignal.sources.schemas import GAS_CHANNELS
 
 CH = GAS_CHANNELS
 KEYS = ["unit_id", "reading_id", "ts"]
+#: Days of single homes whose table, about 50 bytes a row, is sent to every executor.
+BROADCAST_DAYS = 2_000_000
 
 
 # ---------------------------------------------------------------- smoothing
@@ -67,6 +70,20 @@ def readings(spark: SparkSession, root: str, start: str | None = None, end: str
     return channels_nan_as_null(clean.where(inside).select(*KEYS, *CH))
 
 
+def shared_readings(spark: SparkSession, root: str) -> str:
+    """A folder with ``clean_gas_readings`` for jobs that read them in several steps.
+
+    That is ``root`` itself where it holds the table; otherwise all deliveries are
+    gone through once and their readings written to the scratch folder.
+    """
+    if tables.clean_gas_readings(spark, root) is not None:
+        return root
+    folder = scratch_path(spark, "readings")
+    dated = readings(spark, root).withColumn("day", utc_date("ts"))
+    dated.write.parquet(tables.table_path(folder, "clean_gas_readings"))
+    return folder
+
+
 def rolling_median_readings(spark: SparkSession, root: str) -> DataFrame:
     """Every reading with each channel replaced by its 12-row moving median within the unit."""
     return rolling_median(readings(spark, root).select(*KEYS, *CH), CH).select(*KEYS, *CH)
@@ -163,9 +180,16 @@ def smoothed_monitored(spark: SparkSession, root: str, periods: Periods = CAMPAI
     and the scoring pass both read it, and neither repeats the dedup, numbering
     and window stages.
     """
-    monitored = readings(spark, root, end=periods.monitored_end)
-    smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
-    return Smoothed(materialize(smoothed, "smoothed"))
+    return Smoothed(smoothed_rows(readings(spark, root, end=periods.monitored_end)))
+
+
+def smoothed_rows(monitored: DataFrame) -> DataFrame:
+    """Clean readings smoothed per unit, written once, with their ``block`` and ``place`` in it."""
+    days = materialize(day_blocks(monitored, ["unit_id"], before=MEDIAN_BEFORE, after=MEDIAN_AFTER), "days")
+    size = days.agg(F.count(F.lit(1)).alias("days"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).first()
+    if size["days"] <= BROADCAST_DAYS:
+        days = F.broadcast(days)
+    return materialize(complete_medians(monitored.select(*KEYS, *CH), days, CH, size["rows"]), "smoothed")
 
 
 def _inverse(sd: np.ndarray) -> np.ndarray:
@@ -196,14 +220,16 @@ def corrected_scaling_map(moments: Moments, model: NoiseModel, drop=(1,)) -> tup
 
 def correct_environment(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
     """Smoothed monitored readings with the baseline's main drift direction removed, in sensor units."""
+    root = shared_readings(spark, root)
     sm = smoothed_monitored(spark, root, periods)
     model = noise_model(spark, root, model_path, periods)
     a, b = correction_map(sm.moments, model)
-    return affine(sm.rows, CH, a, b, CH)
+    return affine(sm.rows, CH, a, b, CH).select(*KEYS, *CH)
 
 
 def project_components(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
     """Standardized smoothed monitored readings in the baseline model's component space (pc1..pc9)."""
+    root = shared_readings(spark, root)
     sm = smoothed_monitored(spark, root, periods)
     model = noise_model(spark, root, model_path, periods)
     z = standardize(sm.rows, dict(zip(CH, sm.moments.mean)), dict(zip(CH, sm.moments.std)))
@@ -212,7 +238,7 @@ def project_components(spark: SparkSession, root: str, model_path: str | None =
 
 def drift_component_hourly(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
     """Hourly mean, min and max of the first component per unit: the drift over time."""
-    from homesignal.functions.calendar import utc_date, utc_hour
+    from homesignal.functions.calendar import utc_hour
 
     pcs = project_components(spark, root, model_path, periods)
     return pcs.groupBy("unit_id", utc_date("ts").alias("date"), utc_hour("ts").alias("hour")).agg(
@@ -233,11 +259,10 @@ def scored_events(
     chunk_rows: int = 4096,
 ) -> DataFrame:
     """Rows of the corrected monitored series with t2, history_rows and event (warm-up 0)."""
+    root = shared_readings(spark, root)
     sm = smoothed_monitored(spark, root, periods)
     model = noise_model(spark, root, model_path, periods)
-    a, b = corrected_scaling_map(sm.moments, model)
-    u = affine(sm.rows, CH, a, b, CH)
-    scored = rolling_t2(u, CH, chunk_rows=chunk_rows)
+    scored = rolling_t2(sm.rows, CH, chunk_rows=chunk_rows, scaling=corrected_scaling_map(sm.moments, model), rows=sm.moments.n)
     return flag_events(scored, rule=rule, limit=limit, warmup_label=0)
 
 
@@ -299,7 +324,8 @@ def recognize_activity_outlier_rule(spark: SparkSession, root: str, model_path:
 
 def quick_activity_map(spark: SparkSession, root: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """Minimum slice without a noise model: smooth, score unscaled, count events per date and hour."""
-    labelled = flag_events(rolling_t2(smoothed_monitored(spark, root, periods).rows, CH))
+    smoothed = smoothed_monitored(spark, shared_readings(spark, root), periods).rows
+    labelled = flag_events(rolling_t2(smoothed, CH, rows=smoothed.count()))
     return activity_map(_report_rows(labelled, periods))
 
 
@@ -324,15 +350,15 @@ def label_series(
     With ``csv_path`` the rows are written as headed CSV ordered by unit and
     time, and the written file is what is returned.
     """
+    root = shared_readings(spark, root)
     sm = smoothed_monitored(spark, root, periods)
     model = noise_model(spark, root, model_path, periods)
     a, b = correction_map(sm.moments, model)
-    corrected = affine(sm.rows, CH, a, b, CH)
-    scored = rolling_t2(corrected, CH, carry=[*KEYS, *CH])
+    scored = rolling_t2(sm.rows, CH, carry=[*KEYS, *CH], scaling=(a, b), rows=sm.moments.n)
     labelled = flag_events(scored, warmup_label=-1, history=HISTORY_ROWS).where(
         (F.col("ts") >= instant(periods.label_start)) & (F.col("ts") <= instant(periods.label_end))
     )
-    out = labelled.select(*KEYS, *CH, "event")
+    out = affine(labelled, CH, a, b, CH).select(*KEYS, *CH, "event")
     if csv_path is None:
         return out
     from homesignal.sources.sinks import write_csv_ordered, read_labelled_csv
@@ -369,6 +395,7 @@ def detect_events_frozen_scaler(
     model's first axis, and z' is scored directly.  Saved scaler and model are
     loaded when paths are given (and trained there when absent).
     """
+    root = shared_readings(spark, root)
     mean, std = frozen_scaler(spark, root, scaler_path, periods)
     model = noise_model(spark, root, model_path, periods)
     monitored = readings(spark, root, end=periods.monitored_end)
@@ -397,8 +424,8 @@ def frozen_scores(monitored: DataFrame, mean: dict, std: dict, model: NoiseModel
     Nothing here is pooled over the data, so a reading's score depends only
     on its own unit's readings.
     """
-    smoothed = _complete(rolling_median(monitored.select(*KEYS, *CH), CH).select(*KEYS, *CH))
-    return flag_events(rolling_t2(affine(smoothed, CH, *frozen_map(model, mean, std), CH), CH), rule=rule)
+    smoothed = smoothed_rows(monitored)
+    return flag_events(rolling_t2(smoothed, CH, scaling=frozen_map(model, mean, std), rows=smoothed.count()), rule=rule)
 
 
 def event_hour_profile(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
@@ -435,7 +462,6 @@ def per_unit_noise_model(
     they touch, so readings join them on (unit, day) -- a bounded key even
     for a unit holding a large share of the data.
     """
-    from homesignal.functions.calendar import utc_date
     from homesignal.operators.components import fit_noise_models_by
 
     absences = tables.unit_absences(spark, root).where(

@@ -8,6 +8,7 @@ import pytest
 
 from homesignal.plans import events, gas_quality, ingest
 from homesignal.plans.settings import CAMPAIGN
+from homesignal.sources import tables
 
 
 def plan(df) -> str:
@@ -70,3 +71,11 @@ def test_clean_table_gives_the_results_of_all_deliveries(spark, data_dir, clean_
         assert len(found) == len(want)
         for a, b in zip(found, want):
             assert all(x == y or x == pytest.approx(y, rel=1e-6, abs=1e-9) for x, y in zip(a, b))
+
+
+@pytest.mark.parametrize("job", [events.detect_events, events.detect_events_frozen_scaler, events.label_series])
+def test_event_jobs_go_through_the_deliveries_once(spark, data_dir, monkeypatch, job):
+    read, calls = tables.gas_readings, []
+    monkeypatch.setattr(tables, "gas_readings", lambda *args: calls.append(args) or read(*args))
+    assert job(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+    assert len(calls) == 1

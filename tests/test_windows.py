@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from homesignal.operators.hotelling import OUTLIER_LIMIT, flag_events, hotelling_limit, rolling_t2, window_t2
-from homesignal.operators.ordering import number_rows, overlapping_chunks
-from homesignal.operators.smoothing import daily_rolling_median, rolling_median
+from homesignal.operators.ordering import TASK_ROWS, day_blocks, number_rows, overlapping_chunks, spread
+from homesignal.operators.smoothing import complete_medians, daily_rolling_median, rolling_median
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 
@@ -34,6 +34,23 @@ def test_median_skips_nulls_and_nan(spark):
     assert [r.v for r in rolling_median(df, ["v"]).collect()] == [2, 2, 2, 2]
 
 
+@pytest.mark.parametrize("size", [6, 40, 4096])
+def test_blocks_of_days_give_the_same_medians(spark, size):
+    # Some days hold one reading, so frames reach over several days; long gaps leave frames without a value.
+    rng = np.random.default_rng(11)
+    values = [[None if rng.random() < 0.2 or 60 < i < 90 else v, w] for i, (v, w) in enumerate(rng.normal(size=(200, 2)).tolist())]
+    dense, sparse = series(spark, values[:120], step_min=97, cols=("v", "w")), series(spark, values[:80], unit=2, step_min=1500, cols=("v", "w"))
+    df = dense.unionByName(sparse)
+    days = day_blocks(df, ["unit_id"], size=size, before=6, after=5)
+    got = complete_medians(df, days, ["v", "w"], 200).orderBy("unit_id", "block", "place").drop("block", "place").collect()
+    wanted = rolling_median(df, ["v", "w"]).where("v is not null and w is not null").orderBy("unit_id", "seq")
+    assert got == wanted.select(*df.columns).collect()
+
+
+def test_tasks_are_sized_by_rows(spark):
+    assert spread(spark.range(10), ["id"], 5 * TASK_ROWS).rdd.getNumPartitions() == 6
+
+
 def test_daily_median_restarts_each_day(spark):
     rows = [
         (1, 1, dt.datetime(2026, 1, 11, 1, tzinfo=dt.timezone.utc), 1.0),
