@@ -430,11 +430,9 @@ def frozen_scores(monitored: DataFrame, mean: dict, std: dict, model: NoiseModel
 
 def event_hour_profile(spark: SparkSession, root: str, model_path: str | None = None, periods: Periods = CAMPAIGN) -> DataFrame:
     """Typical day per unit: events per hour of day divided by the unit's observed days."""
-    from homesignal.functions.calendar import utc_date, utc_hour
-
-    ev = detect_events(spark, root, model_path, periods)
-    days = ev.groupBy("unit_id").agg(F.count_distinct(utc_date("ts")).alias("days"))
-    counts = ev.where(F.col("event") == 1).groupBy("unit_id", utc_hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+    hourly = materialize(hourly_events(spark, root, model_path, periods), "hourly-events")
+    days = hourly.groupBy("unit_id").agg(F.count_distinct("date").alias("days"))
+    counts = hourly.groupBy("unit_id", "hour").agg(F.sum("n_events").alias("events"))
     grid = days.select("unit_id", "days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     return grid.join(counts, ["unit_id", "hour"], "left").select(
         "unit_id",

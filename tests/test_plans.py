@@ -79,3 +79,8 @@ def test_event_jobs_go_through_the_deliveries_once(spark, data_dir, monkeypatch,
     monkeypatch.setattr(tables, "gas_readings", lambda *args: calls.append(args) or read(*args))
     assert job(spark, os.path.join(data_dir, "sf0.001")).count() > 0
     assert len(calls) == 1
+
+
+def test_hour_profile_scores_readings_once(spark, data_dir):
+    text = plan(events.event_hour_profile(spark, os.path.join(data_dir, "sf0.001")))
+    assert "FlatMapGroupsInPandas" not in text
