@@ -396,8 +396,7 @@ def detect_events_frozen_scaler(
     loaded when paths are given (and trained there when absent).
     """
     root = shared_readings(spark, root)
-    mean, std = frozen_scaler(spark, root, scaler_path, periods)
-    model = noise_model(spark, root, model_path, periods)
+    mean, std, model = frozen_models(spark, root, model_path, scaler_path, periods)
     monitored = readings(spark, root, end=periods.monitored_end)
     return frozen_scores(monitored, mean, std, model).select(*KEYS, "t2", "event")
 
@@ -410,6 +409,16 @@ def frozen_scaler(spark: SparkSession, root: str, scaler_path: str | None = None
     return _scaler_dicts(scaler)
 
 
+def frozen_models(
+    spark: SparkSession, root: str, model_path: str | None = None, scaler_path: str | None = None, periods: Periods = CAMPAIGN
+) -> tuple[dict, dict, NoiseModel]:
+    """Baseline scaler (mean, std) and drift model; without paths both come from one pass over the baseline."""
+    if model_path is None and scaler_path is None:
+        base = pooled_moments(_complete(baseline_daily_median(spark, root, periods)), CH)
+        return dict(zip(CH, base.mean.tolist())), dict(zip(CH, base.std.tolist())), NoiseModel.from_correlation(CH, base.correlation())
+    return *frozen_scaler(spark, root, scaler_path, periods), noise_model(spark, root, model_path, periods)
+
+
 def frozen_map(model: NoiseModel, mean: dict, std: dict) -> tuple[np.ndarray, np.ndarray]:
     """Affine map from smoothed channels to standardized ones without drift, for a fixed scaler."""
     mu = np.array([mean[c] for c in CH], dtype=float)

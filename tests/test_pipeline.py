@@ -131,3 +131,15 @@ def test_results_do_not_depend_on_chunking_or_partitions(spark, small):
     assert a.keys() == b.keys()
     assert all((a[k] is None) == (b[k] is None) for k in a)
     assert all(a[k] is None or a[k] == pytest.approx(b[k], rel=1e-10) for k in a)
+
+
+def test_frozen_scaler_and_drift_model_share_one_pass_over_the_baseline(spark, small, monkeypatch):
+    mean, std = events.frozen_scaler(spark, small)
+    model = events.noise_model(spark, small)
+    passes, smooth = [], events.baseline_daily_median
+    monkeypatch.setattr(events, "baseline_daily_median", lambda *args: passes.append(1) or smooth(*args))
+    shared = events.frozen_models(spark, small)
+    events.detect_events_frozen_scaler(spark, small)
+    assert len(passes) == 2
+    assert shared[0] == pytest.approx(mean, rel=1e-9) and shared[1] == pytest.approx(std, rel=1e-9)
+    assert np.allclose(shared[2].eigenvalues, model.eigenvalues, rtol=1e-9, atol=1e-12)
