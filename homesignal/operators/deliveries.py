@@ -15,17 +15,17 @@ def latest_delivery(df: DataFrame, key: str = "reading_id", version: str = "rece
     """One row per ``key``: the delivery with the latest ``version`` wins.
 
     The whole row travels as one struct through ``max_by``, so the columns of
-    the winner always come from the same delivery.  The aggregate keeps one
-    candidate per key in the map-side partial aggregation, so at most one row
-    per key and partition is shuffled; keys are readings, never hot, so the
-    shuffle is balanced.  The output comes sorted by key, and since reading
+    the winner always come from the same delivery.  Few readings are delivered
+    twice, so rows are shuffled as they are and sorted by key only once, where
+    they meet; keys are readings, never hot, so the shuffle is balanced.  The output comes sorted by key, and since reading
     ids follow each logger's sequence, later per-unit time sorts receive
     nearly ordered input.  Select the needed columns first: wide free-text
     columns then never leave the scan.
     """
     cols = df.columns
     return (
-        df.groupBy(key)
+        df.repartition(key)
+        .groupBy(key)
         .agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     )

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -43,6 +43,19 @@ def frame_medians(values: np.ndarray, before: int, after: int) -> np.ndarray:
     return out
 
 
+def _ordered_medians(table: pa.Table, channels: Sequence[str], order: Sequence[str], before: int, after: int) -> tuple[pa.Table, np.ndarray]:
+    """The rows in ``order``, nulls first, and the medians of their channels."""
+    keys = [(c, "ascending") for c in order]
+    table = table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start"))
+    return table, frame_medians(np.column_stack([table[c].to_numpy().astype(np.float64) for c in channels]), before, after)
+
+
+def _with_medians(table: pa.Table, channels: Sequence[str], medians: np.ndarray) -> pa.Table:
+    for i, c in enumerate(channels):
+        table = table.set_column(table.column_names.index(c), c, pa.array(medians[:, i], from_pandas=True))
+    return table
+
+
 def _smooth_chunks(numbered: DataFrame, channels: Sequence[str], by: Sequence[str], before: int, after: int, chunk_rows: int) -> DataFrame:
     """Medians of rows numbered by ``seq`` within ``by``, chunk by chunk."""
     chunks = overlapping_chunks(numbered, "seq", chunk_rows, before, after)
@@ -52,10 +65,7 @@ def _smooth_chunks(numbered: DataFrame, channels: Sequence[str], by: Sequence[st
         table = table.sort_by("seq")
         values = np.column_stack([table[c].to_numpy().astype(np.float64) for c in channels])
         medians = frame_medians(values, before, after)
-        for i, c in enumerate(channels):
-            column = pa.array(medians[:, i], from_pandas=True)
-            table = table.set_column(table.column_names.index(c), c, column)
-        return table.filter(table["own"]).drop_columns("own")
+        return _with_medians(table, channels, medians).filter(table["own"]).drop_columns("own")
 
     return chunks.groupBy(*by, "chunk").applyInArrow(smooth, StructType(fields))
 
@@ -103,13 +113,9 @@ def complete_medians(
     fields = [StructField(f.name, DoubleType() if f.name in channels else f.dataType) for f in blocks.schema if f.name != "own"]
 
     def smooth(table: pa.Table) -> pa.Table:
-        keys = [(c, "ascending") for c in order]
-        table = table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start"))
-        medians = frame_medians(np.column_stack([table[c].to_numpy().astype(np.float64) for c in channels]), before, after)
+        table, medians = _ordered_medians(table, channels, order, before, after)
         kept = table["own"].to_numpy() & ~np.isnan(medians).any(axis=1)
-        medians, table = medians[kept], table.drop_columns("own").filter(pa.array(kept))
-        for i, c in enumerate(channels):
-            table = table.set_column(table.column_names.index(c), c, pa.array(medians[:, i]))
+        table = _with_medians(table.drop_columns("own").filter(pa.array(kept)), channels, medians[kept])
         return table.append_column("place", pa.array(np.arange(len(table))))
 
     placed = StructType([*fields, StructField("place", LongType())])
@@ -123,10 +129,16 @@ def daily_rolling_median(
     order: Sequence[str] = ("ts", "reading_id"),
     before: int = MEDIAN_BEFORE,
     after: int = MEDIAN_AFTER,
-    chunk_rows: int = 4096,
 ) -> DataFrame:
-    """The moving median restarted every UTC day; frames never cross a day."""
-    day = "_median_day"
-    rows = Window.partitionBy(*by, day).orderBy(*order)
-    numbered = df.withColumn(day, utc_date(order[0])).withColumn("seq", F.row_number().over(rows).cast("long") - 1)
-    return _smooth_chunks(numbered, channels, [*by, day], before, after, chunk_rows).select(*df.columns)
+    """The moving median restarted every UTC day; frames never cross a day.
+
+    A day of one unit is bounded by its logger rate, so its rows are put in order
+    where they are smoothed and need not be numbered first.
+    """
+    fields = [StructField(f.name, DoubleType() if f.name in channels else f.dataType) for f in df.schema]
+
+    def smooth(table: pa.Table) -> pa.Table:
+        table, medians = _ordered_medians(table, channels, order, before, after)
+        return _with_medians(table, channels, medians)
+
+    return df.groupBy(*by, utc_date(order[0]).alias("_median_day")).applyInArrow(smooth, StructType(fields))

@@ -33,7 +33,7 @@ from homesignal.operators.ordering import day_blocks
 from homesignal.operators.scaling import Moments, affine, pooled_moments, scaler_frame, standardize
 from homesignal.operators.smoothing import MEDIAN_AFTER, MEDIAN_BEFORE, complete_medians, daily_rolling_median, rolling_median
 from homesignal.plans.settings import CAMPAIGN, Periods
-from homesignal.plans.workspace import materialize, scratch_path
+from homesignal.plans.workspace import materialize, scratch_path, write_measurements
 from homesignal.sources import tables
 from homesignal.sources.models import load_model, save_model, save_table, try_read
 from homesignal.sources.schemas import GAS_CHANNELS
@@ -80,7 +80,7 @@ def shared_readings(spark: SparkSession, root: str) -> str:
         return root
     folder = scratch_path(spark, "readings")
     dated = readings(spark, root).withColumn("day", utc_date("ts"))
-    dated.write.parquet(tables.table_path(folder, "clean_gas_readings"))
+    write_measurements(dated, tables.table_path(folder, "clean_gas_readings"))
     return folder
 
 
@@ -189,7 +189,7 @@ def smoothed_rows(monitored: DataFrame) -> DataFrame:
     size = days.agg(F.count(F.lit(1)).alias("days"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).first()
     if size["days"] <= BROADCAST_DAYS:
         days = F.broadcast(days)
-    return materialize(complete_medians(monitored.select(*KEYS, *CH), days, CH, size["rows"]), "smoothed")
+    return materialize(complete_medians(monitored.select(*KEYS, *CH), days, CH, size["rows"]), "smoothed", write_measurements)
 
 
 def _inverse(sd: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from homesignal.operators.deliveries import latest_delivery
 from homesignal.operators.hotelling import OUTLIER_LIMIT, flag_events, hotelling_limit, rolling_t2, window_t2
 from homesignal.operators.ordering import TASK_ROWS, day_blocks, number_rows, overlapping_chunks, spread
 from homesignal.operators.smoothing import complete_medians, daily_rolling_median, rolling_median
@@ -51,6 +52,19 @@ def test_tasks_are_sized_by_rows(spark):
     assert spread(spark.range(10), ["id"], 5 * TASK_ROWS).rdd.getNumPartitions() == 6
 
 
+def test_daily_median_moves_and_sorts_rows_once(spark, capsys):
+    daily_rolling_median(series(spark, range(5)), ["v"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
+
+
+def test_deliveries_are_sorted_once(spark, capsys):
+    df = series(spark, range(5)).withColumn("received_at", F.col("ts"))
+    latest_delivery(df).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
+
+
 def test_daily_median_restarts_each_day(spark):
     rows = [
         (1, 1, dt.datetime(2026, 1, 11, 1, tzinfo=dt.timezone.utc), 1.0),
