@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from homesignal.operators.leading import leading_distance
 from homesignal.operators.ordering import number_blocks, number_rows, overlapping_chunks, spread
 
 HISTORY_ROWS = 360
@@ -44,18 +45,18 @@ def hotelling_limit(history: int = HISTORY_ROWS, alpha: float = 0.05) -> float:
 
 
 def running_moments(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and summed squared deviations of the first 1, 2, ... rows of ``x``.
+    """Mean and summed squared deviations of the first 1, 2, ... rows, which are the columns of ``x``.
 
     The squares are those of the lower triangle, pair by pair as in ``np.tril_indices``.
     Every step adds a square, so nothing cancels, and equal rows give exactly 0.
     """
-    n = np.arange(1, len(x) + 1)[:, None]
-    shifted = x - x[0]
-    mean = np.cumsum(shifted, axis=0) / n
+    n = np.arange(1, x.shape[1] + 1)
+    shifted = x - x[:, :1]
+    mean = np.cumsum(shifted, axis=1) / n
     step = np.zeros_like(x)
-    step[1:] = (shifted[1:] - mean[:-1]) * np.sqrt((n[1:] - 1) / n[1:])
-    i, j = np.tril_indices(x.shape[1])
-    return x[0] + mean, np.cumsum(step[:, i] * step[:, j], axis=0)
+    step[:, 1:] = (shifted[:, 1:] - mean[:, :-1]) * np.sqrt((n[1:] - 1) / n[1:])
+    i, j = np.tril_indices(len(x))
+    return x[:, :1] + mean, np.cumsum(step[i] * step[j], axis=1)
 
 
 def window_t2(
@@ -67,36 +68,32 @@ def window_t2(
 ) -> np.ndarray:
     """T² of rows ``targets`` of ``x`` against the ``history`` rows before each.
 
-    ``x`` is (n, d) in series order; every target index must be >= history.
+    ``x`` is (n, d) in series order; target indices ascend and are at least ``history``.
     Cut into blocks of ``history`` rows, each window is the end of one block and
     the beginning of the next.  Their running moments are merged, so a row costs
     the same however long the history is, and only rows of the window count.
     """
-    out = np.full(len(targets), np.nan)
+    x = np.ascontiguousarray(x.T)
+    d = len(x)
     block, offset = np.divmod(np.asarray(targets) - history, history)
-    low = np.tril_indices(x.shape[1])
+    i, j = np.tril_indices(d)
+    away = np.empty((d, len(targets)))
+    cov = np.empty((d, d, len(targets)))
     for b in np.unique(block):
-        own = np.flatnonzero(block == b)
+        own = slice(*np.searchsorted(block, [b, b + 1]))
         after = offset[own]
         middle = (b + 1) * history
-        end_mean, end_squares = (m[::-1][after] for m in running_moments(x[middle - history : middle][::-1]))
+        end_mean, end_squares = (m[:, history - 1 - after] for m in running_moments(x[:, middle - history : middle][:, ::-1]))
         # A window that is one whole block takes no row of the next one: its weight is 0.
-        next_mean, next_squares = (m[after - 1] for m in running_moments(x[middle : middle + history]))
-        next_squares[after == 0] = 0.0
-        gap = np.where(after[:, None] == 0, 0.0, next_mean - end_mean)
-        mean = end_mean + gap * (after / history)[:, None]
-        between = (after * (history - after) / history)[:, None] * gap[:, low[0]] * gap[:, low[1]]
-        cov = np.zeros((len(own), x.shape[1], x.shape[1]))
-        cov[:, low[0], low[1]] = (end_squares + next_squares + between) / (history - 1)
-        evals, evecs = np.linalg.eigh(cov, UPLO="L")
-        lam = evals[:, ::-1][:, :k]
-        vec = evecs[:, :, ::-1][:, :, :k]
-        proj = np.einsum("bd,bdk->bk", x[targets[own]] - mean, vec)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            score = (proj * proj / lam).sum(axis=1)
-        score[lam[:, k - 1] <= ratio * lam[:, 0]] = np.nan
-        out[own] = score
-    return out
+        next_mean, next_squares = (m[:, after - 1] for m in running_moments(x[:, middle : middle + history]))
+        next_squares[:, after == 0] = 0.0
+        gap = np.where(after == 0, 0.0, next_mean - end_mean)
+        away[:, own] = x[:, targets[own]] - end_mean - gap * (after / history)
+        gap *= np.sqrt(after * (history - after) / history)
+        squares = (end_squares + next_squares + gap[i] * gap[j]) / (history - 1)
+        for row, column, pair in zip(i, j, squares):
+            cov[row, column, own] = cov[column, row, own] = pair
+    return leading_distance(cov, away, k, ratio)
 
 
 def _mapped(x: np.ndarray, matrix: np.ndarray, offset: np.ndarray) -> np.ndarray:

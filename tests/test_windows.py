@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from homesignal.operators.deliveries import latest_delivery, latest_of_undecided, undecided_keys
 from homesignal.operators.hotelling import OUTLIER_LIMIT, flag_events, hotelling_limit, rolling_t2, window_t2
+from homesignal.operators.leading import leading_distance
 from homesignal.operators.ordering import TASK_ROWS, day_blocks, number_rows, overlapping_chunks, spread
 from homesignal.operators.smoothing import frame_medians, complete_medians, daily_rolling_median, rolling_median
 
@@ -185,6 +186,58 @@ def test_outlier_limit():
     assert round(hotelling_limit(360, 0.01), 4) == 9.3819
 
 
+def single_distances(cov, y, k):
+    """(v . y)² / l over the k largest eigenpairs, matrix by matrix."""
+    out = []
+    for c, x in zip(np.moveaxis(cov, 2, 0), y.T):
+        evals, evecs = np.linalg.eigh(c)
+        out.append(sum((evecs[:, -j] @ x) ** 2 / evals[-j] for j in range(1, k + 1)))
+    return np.array(out)
+
+
+@pytest.mark.parametrize("d, k", [(9, 2), (9, 1), (9, 3), (3, 2), (2, 2), (4, 2)])
+def test_leading_distances_equal_those_of_single_matrices(d, k):
+    rng = np.random.default_rng(d * 10 + k)
+    rows = rng.normal(size=(3000, 40, d)) * 10.0 ** rng.uniform(-3, 3, size=(3000, 1, d))
+    # Some matrices have a channel without variance, two equal variances, or no covariance at all.
+    rows[:50, :, 0] = 0.0
+    cov = np.einsum("nri,nrj->ijn", rows, rows) / 39
+    cov[:, :, 50:60] = np.diag(np.arange(d, 0, -1.0))[:, :, None]
+    cov[:, :, 60:70] = np.diag([5.0, 5.0, *[1.0] * (d - 2)])[:, :, None]
+    y = np.sqrt(np.einsum("iin->in", cov)) * rng.normal(size=(d, 3000))
+    evals = np.linalg.eigvalsh(np.moveaxis(cov, 2, 0))
+    clear = (evals[:, -k] > 1e-6 * evals[:, -1]) & ((d == k) | (evals[:, -k - 1 if d > k else 0] < 0.99 * evals[:, -k]))
+    clear[60:70] &= k != 1
+    assert clear.mean() > 0.5
+    np.testing.assert_allclose(leading_distance(cov.copy(), y, k, 1e-12)[clear], single_distances(cov, y, k)[clear], rtol=1e-7, atol=1e-9)
+
+
+def test_leading_distance_needs_k_directions():
+    cov = np.zeros((4, 4, 3))
+    cov[0, 0, 1] = 2.0
+    cov[0, 0, 2], cov[1, 1, 2] = 2.0, 1.0
+    got = leading_distance(cov, np.ones((4, 3)), 2, 1e-12)
+    np.testing.assert_allclose(got, [np.nan, np.nan, 1.5])
+
+
+def test_scores_cost_less_than_an_eigenproblem_each():
+    import time
+
+    x = np.random.default_rng(2).normal(size=(8552, 9)) * np.arange(9, 0, -1)
+    cov = np.cov(x.T)
+
+    def seconds(work):
+        times = []
+        for _ in range(5):
+            begin = time.perf_counter()
+            work()
+            times.append(time.perf_counter() - begin)
+        return min(times)
+
+    each = np.broadcast_to(cov, (8192, 9, 9)).copy()
+    assert seconds(lambda: window_t2(x, np.arange(360, 8552), 360)) < seconds(lambda: np.linalg.eigh(each))
+
+
 def test_a_score_costs_the_same_for_a_longer_history():
     import time
 
