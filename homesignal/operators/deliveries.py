@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +38,23 @@ def undecided_keys(df: DataFrame, key: str = "reading_id", version: str = "recei
     return counted.where((F.col("n") > 1) | (F.col("dated") == 0)).select(key)
 
 
-def latest_of_undecided(df: DataFrame, undecided: DataFrame, key: str = "reading_id", version: str = "received_at") -> DataFrame:
+def latest_of_undecided(
+    df: DataFrame,
+    undecided: DataFrame,
+    key: str = "reading_id",
+    version: str = "received_at",
+    store: Callable[[DataFrame], DataFrame] = lambda decided: decided,
+) -> DataFrame:
     """``latest_delivery`` of ``df`` when few keys are ``undecided`` (see ``undecided_keys``).
 
     These are sent to every executor.  All other rows stay where they are read,
-    neither shuffled nor sorted.
+    neither shuffled nor sorted.  ``store`` may write the few decided rows and read them
+    back, so that a result used repeatedly decides only once.
     """
     undecided = F.broadcast(undecided)
     single = df.where(F.col(key).isNotNull()).join(undecided, key, "left_anti")
     several = df.join(undecided, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
-    return single.unionByName(latest_delivery(several, key, version))
+    return single.unionByName(store(latest_delivery(several, key, version)))
 
 
 def earliest_delivery(df: DataFrame, key: str = "reading_id", version: str = "received_at") -> DataFrame:

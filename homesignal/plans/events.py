@@ -11,8 +11,8 @@ The main job turns raw readings into a date x hour map of detected activity:
    previous 360 readings with a two-component Hotelling T²;
 6. label events and count them per UTC date and hour.
 
-Current readings and smoothed rows are written once: the baseline and the monitored
-period share the first, the moment aggregate and the scoring pass the second.  Pooled moments are the only data that reach the driver.
+Which delivery of a reading counts is decided once, for the baseline and the monitored
+period; smoothed rows are written once, for the moment aggregate and the scoring pass.  Pooled moments are the only data that reach the driver.
 """
 
 from __future__ import annotations
@@ -49,19 +49,22 @@ BROADCAST_READINGS = 5_000_000
 # ---------------------------------------------------------------- smoothing
 
 
-def readings(spark: SparkSession, root: str, start: str | None = None, end: str | None = None, closed: str = "left") -> DataFrame:
+def readings(spark: SparkSession, root: str | DataFrame, start: str | None = None, end: str | None = None, closed: str = "left") -> DataFrame:
     """Latest delivery of every reading (keys and channels) with NaN as null.
 
     With ``start`` and ``end`` only readings from the one up to the other, which
     ``closed="both"`` includes.  A folder that holds ``clean_gas_readings``, the table
     that ``ingest_gas_readings`` writes by day, gives these from the days asked for;
     otherwise all deliveries are gone through, as a later one may move a reading in time.
+    ``root`` may also be the readings themselves, as ``shared_readings`` gives them.
     """
     inside = F.lit(True)
     if start is not None:
         inside &= F.col("ts") >= instant(start)
     if end is not None:
         inside &= F.col("ts") <= instant(end) if closed == "both" else F.col("ts") < instant(end)
+    if isinstance(root, DataFrame):
+        return root.where(inside)
     clean = tables.clean_gas_readings(spark, root)
     if clean is None:
         return clean_readings(tables.gas_readings(spark, root), columns=[*KEYS, *CH]).where(inside)
@@ -72,24 +75,22 @@ def readings(spark: SparkSession, root: str, start: str | None = None, end: str
     return channels_nan_as_null(clean.where(inside).select(*KEYS, *CH))
 
 
-def shared_readings(spark: SparkSession, root: str) -> str:
-    """A folder with ``clean_gas_readings`` for jobs that read them in several steps.
+def shared_readings(spark: SparkSession, root: str) -> str | DataFrame:
+    """What to give ``readings`` as ``root`` in jobs that read them in several steps.
 
-    That is ``root`` itself where it holds the table; otherwise all deliveries are
-    gone through and their readings written to the scratch folder.  Few readings are
-    delivered repeatedly; only where many are, all deliveries are shuffled by reading.
+    That is ``root`` itself where it holds ``clean_gas_readings``.  Otherwise all deliveries
+    are gone through once.  Few readings are delivered repeatedly: only their latest
+    deliveries are written to the scratch folder, and all others are read where they
+    are.  Where many are, all deliveries are shuffled by reading and the result is written.
     """
     if tables.clean_gas_readings(spark, root) is not None:
         return root
-    folder = scratch_path(spark, "readings")
     gas = tables.gas_readings(spark, root).select(*KEYS, *CH, "received_at")
     undecided = materialize(undecided_keys(gas), "repeated-readings")
-    if undecided.count() <= BROADCAST_READINGS:
-        current = channels_nan_as_null(latest_of_undecided(gas, undecided)).select(*KEYS, *CH)
-    else:
-        current = readings(spark, root)
-    write_measurements(current.withColumn("day", utc_date("ts")), tables.table_path(folder, "clean_gas_readings"))
-    return folder
+    if undecided.count() > BROADCAST_READINGS:
+        return materialize(readings(spark, root), "readings", write_measurements)
+    current = latest_of_undecided(gas, undecided, store=lambda decided: materialize(decided, "decided-readings"))
+    return channels_nan_as_null(current).select(*KEYS, *CH)
 
 
 def rolling_median_readings(spark: SparkSession, root: str) -> DataFrame:

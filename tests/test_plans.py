@@ -84,3 +84,17 @@ def test_event_jobs_go_through_the_deliveries_once(spark, data_dir, monkeypatch,
 def test_hour_profile_scores_readings_once(spark, data_dir):
     text = plan(events.event_hour_profile(spark, os.path.join(data_dir, "sf0.001")))
     assert "FlatMapGroupsInPandas" not in text
+
+
+def test_readings_delivered_once_are_not_copied(spark, tmp_path):
+    # Made-up deliveries: reading 2 comes twice, and the later one moves it in time.
+    times = [("2026-01-12 00:00:00", "10"), ("2026-01-12 00:01:00", "10"), ("2026-01-13 00:01:00", "11"), ("2026-01-12 00:02:00", "10")]
+    rows = [(i, 1, ts, float(n), f"2026-01-14 {hour}:00:00") for n, (i, (ts, hour)) in enumerate(zip((1, 2, 2, 3), times))]
+    gas = spark.createDataFrame(rows, "reading_id long, unit_id long, ts string, v double, received_at string")
+    gas = gas.select("reading_id", "unit_id", *[gas[c].cast("timestamp").alias(c) for c in ("ts", "received_at")], *[gas.v.alias(c) for c in events.CH])
+    gas.write.parquet(f"{tmp_path}/gas_readings.parquet")
+
+    shared = events.readings(spark, events.shared_readings(spark, str(tmp_path)))
+    assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, events.readings(spark, str(tmp_path)).collect()))
+    copied = [f for f in shared.inputFiles() if "gas_readings.parquet" not in f or "clean_gas_readings" in f]
+    assert {r.reading_id for r in spark.read.parquet(*copied).collect()} == {2}
