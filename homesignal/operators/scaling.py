@@ -7,7 +7,7 @@ pass, with Spark's numerically stable merge of partial moments.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -72,28 +72,41 @@ def merged_moments(parts: Iterable[tuple[int, np.ndarray, np.ndarray]], d: int)
     return n, mean, squares
 
 
-def pooled_moments(df: DataFrame, channels: Sequence[str]) -> Moments:
-    """Moments of complete rows pooled over all keys.
+def row_moments(x: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, mean and summed squared deviations (d x d) of at least one row."""
+    # Shifted by its first row, a channel that never changes has no deviation at all.
+    mean = x[0] + (x - x[0]).mean(axis=0)
+    return len(x), mean, (x - mean).T @ (x - mean)
 
-    Each partition gives one row of O(d²) numbers, whatever its size.
-    """
-    d = len(channels)
 
-    def measured(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-        x = pdf.to_numpy(dtype=np.float64)
-        # Shifted by its first row, a channel that never changes has no deviation at all.
-        mean = x[0] + (x - x[0]).mean(axis=0)
-        return len(x), mean, (x - mean).T @ (x - mean)
+def _pooled(df: DataFrame, channels: Sequence[str], parts_of: Callable[[pd.DataFrame], Iterable[tuple[int, np.ndarray, np.ndarray]]]) -> Moments:
+    """The moments that ``parts_of`` gives for pieces of ``df``, merged; each partition sends one row of O(d²) numbers."""
+    d = len(channels)
 
-    def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n, mean, squares = merged_moments((measured(pdf) for pdf in parts if len(pdf)), d)
+    def measure(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, mean, squares = merged_moments((part for pdf in pieces if len(pdf) for part in parts_of(pdf)), d)
         yield pd.DataFrame({"n": [n], "mean": [mean], "squares": [squares.ravel()]})
 
-    rows = df.select(*channels).mapInPandas(measure, "n long, mean array<double>, squares array<double>").collect()
+    rows = df.mapInPandas(measure, "n long, mean array<double>, squares array<double>").collect()
     n, mean, squares = merged_moments(((r["n"], np.array(r["mean"]), np.reshape(r["squares"], (d, d))) for r in rows), d)
     return Moments(tuple(channels), n, mean if n else np.full(d, np.nan), squares / max(n - 1, 1))
 
 
+def pooled_moments(df: DataFrame, channels: Sequence[str]) -> Moments:
+    """Moments of complete rows pooled over all keys."""
+    return _pooled(df.select(*channels), channels, lambda pdf: [row_moments(pdf.to_numpy(dtype=np.float64))])
+
+
+def noted_moments(df: DataFrame, channels: Sequence[str], noted: str = "moments") -> Moments:
+    """Pooled moments from a column that holds, once for each group of rows, its ``row_moments`` in one array."""
+    d = len(channels)
+
+    def parts(pdf: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        return ((int(v[0]), np.array(v[1 : d + 1]), np.reshape(v[d + 1 :], (d, d))) for v in pdf[noted])
+
+    return _pooled(df.select(noted).where(F.col(noted).isNotNull()), channels, parts)
+
+
 def scaler_frame(df: DataFrame, channels: Sequence[str]) -> DataFrame:
     """One row per channel: mean, sample standard deviation and n of the rows given."""
     stats = df.agg(

@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from homesignal.functions.calendar import utc_date
 from homesignal.operators.ordering import number_rows, overlapping_chunks, spread
+from homesignal.operators.scaling import row_moments
 
 MEDIAN_BEFORE = 6
 MEDIAN_AFTER = 5
@@ -133,12 +134,15 @@ def complete_medians(
     order: Sequence[str] = ("ts", "reading_id"),
     before: int = MEDIAN_BEFORE,
     after: int = MEDIAN_AFTER,
+    moments: bool = False,
 ) -> DataFrame:
     """The moving median of long series, without rows that have no value in some channel.
 
     ``days`` are the ``day_blocks`` of ``df`` for the same frame, ``rows`` is about
     how many rows it has.  Returns the
-    input columns plus ``block`` and the row's ``place`` among the block's rows.
+    input columns plus ``block`` and the row's ``place`` among the block's rows.  With
+    ``moments`` each block's first row also notes the moments of the whole block (see
+    ``noted_moments``), so that pooling them need not read all rows again.
     """
     columns = df.columns
     blocks = df.withColumn("day", utc_date(order[0])).join(days.drop("n").withColumnRenamed("block", "_own"), [*by, "day"])
@@ -150,9 +154,13 @@ def complete_medians(
         table, medians = _ordered_medians(table, channels, order, before, after)
         kept = table["own"].to_numpy() & ~np.isnan(medians).any(axis=1)
         table = _with_medians(table.drop_columns("own").filter(pa.array(kept)), channels, medians[kept])
-        return table.append_column("place", pa.array(np.arange(len(table))))
+        table = table.append_column("place", pa.array(np.arange(len(table))))
+        if not moments:
+            return table
+        noted = [np.hstack([np.ravel(part) for part in row_moments(medians[kept])])] if len(table) else []
+        return table.append_column("moments", pa.array(noted + [None] * (len(table) - 1), pa.list_(pa.float64())))
 
-    placed = StructType([*fields, StructField("place", LongType())])
+    placed = StructType([*fields, StructField("place", LongType()), *([StructField("moments", ArrayType(DoubleType()))] if moments else [])])
     return spread(blocks, [*by, "block"], rows).groupBy(*by, "block").applyInArrow(smooth, placed)
 
 

@@ -12,7 +12,7 @@ The main job turns raw readings into a date x hour map of detected activity:
 6. label events and count them per UTC date and hour.
 
 Which delivery of a reading counts is decided once, for the baseline and the monitored
-period; smoothed rows are written once, for the moment aggregate and the scoring pass.  Pooled moments are the only data that reach the driver.
+period; smoothed rows are written once, with the moments of each block of them.  Pooled moments are the only data that reach the driver.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from homesignal.operators.components import NoiseModel, captured_variance_by, co
 from homesignal.operators.deliveries import channels_nan_as_null, clean_readings, latest_of_undecided, undecided_keys
 from homesignal.operators.hotelling import HISTORY_ROWS, flag_events, rolling_t2
 from homesignal.operators.ordering import day_blocks
-from homesignal.operators.scaling import Moments, affine, pooled_moments, scaler_frame, standardize
+from homesignal.operators.scaling import Moments, affine, noted_moments, pooled_moments, scaler_frame, standardize
 from homesignal.operators.smoothing import MEDIAN_AFTER, MEDIAN_BEFORE, complete_medians, daily_rolling_median, rolling_median
 from homesignal.plans.settings import CAMPAIGN, Periods
 from homesignal.plans.workspace import materialize, scratch_path, write_measurements
@@ -179,26 +179,25 @@ class Smoothed:
 
     @cached_property
     def moments(self) -> Moments:
-        return pooled_moments(self.rows, CH)
+        return noted_moments(self.rows, CH)
 
 
 def smoothed_monitored(spark: SparkSession, root: str, periods: Periods = CAMPAIGN) -> Smoothed:
     """Monitored readings smoothed per unit; rows with a null smoothed channel dropped.
 
-    The result is written to the shared scratch folder: the moment aggregate
-    and the scoring pass both read it, and neither repeats the dedup, numbering
-    and window stages.
+    The result is written to the shared scratch folder together with the moments of
+    its blocks, so pooling these and scoring the rows don't repeat the smoothing.
     """
     return Smoothed(smoothed_rows(readings(spark, root, end=periods.monitored_end)))
 
 
 def smoothed_rows(monitored: DataFrame) -> DataFrame:
-    """Clean readings smoothed per unit, written once, with their ``block`` and ``place`` in it."""
+    """Clean readings smoothed per unit, written once, with their ``block`` and ``place`` in it and each block's moments."""
     days = materialize(day_blocks(monitored, ["unit_id"], before=MEDIAN_BEFORE, after=MEDIAN_AFTER), "days")
     size = days.agg(F.count(F.lit(1)).alias("days"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).first()
     if size["days"] <= BROADCAST_DAYS:
         days = F.broadcast(days)
-    return materialize(complete_medians(monitored.select(*KEYS, *CH), days, CH, size["rows"]), "smoothed", write_measurements)
+    return materialize(complete_medians(monitored.select(*KEYS, *CH), days, CH, size["rows"], moments=True), "smoothed", write_measurements)
 
 
 def _inverse(sd: np.ndarray) -> np.ndarray:

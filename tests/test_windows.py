@@ -10,6 +10,7 @@ from homesignal.operators.deliveries import latest_delivery, latest_of_undecided
 from homesignal.operators.hotelling import OUTLIER_LIMIT, flag_events, hotelling_limit, rolling_t2, window_t2
 from homesignal.operators.leading import leading_distance
 from homesignal.operators.ordering import TASK_ROWS, day_blocks, number_rows, overlapping_chunks, spread
+from homesignal.operators.scaling import noted_moments, pooled_moments
 from homesignal.operators.smoothing import frame_medians, complete_medians, daily_rolling_median, rolling_median
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
@@ -49,6 +50,22 @@ def test_blocks_of_days_give_the_same_medians(spark, size):
     assert got == wanted.select(*df.columns).collect()
 
 
+def test_blocks_note_the_moments_of_their_rows(spark):
+    rng = np.random.default_rng(11)
+    # The last readings of the second home have no value in one channel.
+    rows = [[a, 5.0] for a in rng.normal(100, 3, size=300)]
+    df = series(spark, rows, step_min=60, cols=("v", "w"))
+    df = df.unionByName(series(spark, [*rows[:40], *[[1.0, None]] * 60], unit=2, step_min=60, cols=("v", "w")))
+    days = day_blocks(df, ["unit_id"], size=50, before=6, after=5)
+    smoothed = complete_medians(df, days, ["v", "w"], 400, moments=True).cache()
+    noted, pooled = noted_moments(smoothed, ["v", "w"]), pooled_moments(smoothed, ["v", "w"])
+    assert 300 < noted.n == pooled.n < 400 and smoothed.where("moments is not null").count() < 10
+    np.testing.assert_allclose(noted.mean, pooled.mean, rtol=1e-13)
+    np.testing.assert_allclose(noted.cov, pooled.cov, rtol=1e-11)
+    assert noted.std[1] == 0.0
+    assert noted_moments(smoothed.where("false"), ["v", "w"]).n == 0
+
+
 def test_tasks_are_sized_by_rows(spark):
     assert spread(spark.range(10), ["id"], 5 * TASK_ROWS).rdd.getNumPartitions() == 6
 
