@@ -75,10 +75,13 @@ def home_exports(spark: SparkSession, folder: str) -> DataFrame:
         names = [c.strip('"') for c in header.split(",")]
         schema = StructType([read.get(c, StructField(f"_{i}", StringType())) for i, c in enumerate(names)])
         row = F.from_csv("value", schema.simpleString(), {"timestampFormat": EXPORT_TIME_FORMAT})
-        return F.when(F.col("header") == header, F.struct(*[row[c].alias(c) for c in read]))
+        return F.when(F.col("header") == header, row)
 
     rows = lines.join(headers.withColumnRenamed("line", "first"), "file").where(F.col("line") != F.col("first"))
     unit = F.regexp_extract("file", "unit_id=([^/]+)", 1).cast("long").alias("unit_id")
     if not layouts:
         return spark.createDataFrame([], HOME_EXPORT)
-    return rows.select(unit, F.coalesce(*map(parsed, layouts)).alias("row")).select("unit_id", "row.*").select(*HOME_EXPORT.names)
+    # A line is parsed in a step of its own: taking columns from the expression itself would parse it once for each.
+    rows = rows.select(unit, *[parsed(header).alias(f"layout_{i}") for i, header in enumerate(layouts)])
+    value = lambda c: F.coalesce(*[F.col(f"layout_{i}")[c] for i in range(len(layouts))]).alias(c)
+    return rows.select("unit_id", *map(value, read)).select(*HOME_EXPORT.names)

@@ -7,6 +7,7 @@ import pytest
 
 from homesignal.operators.asof import latest_before
 from homesignal.plans import crosscheck, events, gas_quality, ingest, presence
+from homesignal.sources import tables
 from homesignal.sources.schemas import GAS_CHANNELS, ROOMS
 from tests import bruteforce
 from tests.compare import assert_same
@@ -153,6 +154,19 @@ def test_home_exports_match_columns_by_name(spark, scratch):
         assert (r.r4, r.temp_c, r.humidity_pct) == (4.0, 20.123456789012345, 55.0)
 
 
+def test_home_exports_parse_each_line_once(spark, scratch):
+    # Made-up export with blank, short and unreadable lines, and its header repeated further down.
+    names = ["ts", *GAS_CHANNELS]
+    lines = ["", ",".join(names), "", "2026-01-05T00:00:00.000001Z,1", "never,x,2", ",".join(names)]
+    os.makedirs(f"{scratch}/unit_id=7")
+    with open(f"{scratch}/unit_id=7/part.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    read = tables.home_exports(spark, scratch)
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+    got = sorted((r.ts is not None, r.r1, r.r2) for r in read.where("unit_id = 7").fillna(0.0).collect())
+    assert got == [(False, 0, 0), (False, 0, 2), (True, 1, 0)]
+
+
 def test_noise_model_fit(spark, small):
     g = bruteforce.readings(small)
     axis = bruteforce.baseline_axis(g)
