import_home_exports: look up each file's header once

Symptom: importing CSV exports read every file three times and shuffled all lines to join them with their headers.
Evidence: the headers were found once to list the layouts and again for the join, and lines needed positions to tell the header from data; each search sorted all lines, with 55 MB in a task.
Fix: one pass notes each file's header and any repeats of it in a small table, which Spark can broadcast by its size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1595 -> 617 s, shuffle 2.36 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 4.67 GB, longest task 111 -> 11 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 6744 -> 2647 s, shuffle 14.13 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 38.76 -> 28.02 GB, longest task 102 -> 15 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 1340 -> 650 s, shuffle 2.36 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 4.67 GB, longest task 90 -> 12 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -8,11 +8,14 @@ pushdown reach the Parquet scan and no job pays for schema inference.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from homesignal.plans.workspace import materialize
 from homesignal.sources.models import try_read
 from homesignal.sources.schemas import EXPORT_TIME_FORMAT, HOME_EXPORT, TABLES
 
@@ -61,27 +64,35 @@ def home_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     The files of a home lie below ``unit_id=<key>``, as they do not name it
     themselves.  Columns are matched by header name, in whatever order a file has
-    them; other columns are left out.  Only the few different headers reach the
-    driver, however many homes there are.
+    them; other columns are left out.  Each file's header is looked up once and kept
+    in a small table.  Only the few different headers reach the driver, however many
+    homes there are.
     """
+    read = {f.name: f for f in HOME_EXPORT.fields if f.name != "unit_id"}
+    value, header = F.col("value"), F.col("header")
     lines = spark.read.option("recursiveFileLookup", True).text(folder)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("line")).where(F.trim("value") != "")
-    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"), F.min("line").alias("line"))
+    # Lines that name every column are headers, the first one of a file or repeats of it.
+    named = F.collect_list(F.when(reduce(and_, map(value.contains, read)), value))
+    found = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"), named.alias("named"))
+    home = F.regexp_extract("file", "unit_id=([^/]+)", 1).alias("home")
+    repeats = F.slice(F.filter("named", lambda line: line == header), 2, F.size("named")).alias("repeats")
+    headers = materialize(found.select("file", home, "header", repeats), "export-headers")
     layouts = [row["header"] for row in headers.select("header").distinct().collect()]
-    read = {f.name: f for f in HOME_EXPORT.fields if f.name != "unit_id"}
+    if not layouts:
+        return spark.createDataFrame([], HOME_EXPORT)
 
-    def parsed(header: str) -> Column:
-        names = [c.strip('"') for c in header.split(",")]
+    def parsed(layout: str) -> Column:
+        names = [c.strip('"') for c in layout.split(",")]
         schema = StructType([read.get(c, StructField(f"_{i}", StringType())) for i, c in enumerate(names)])
-        row = F.from_csv("value", schema.simpleString(), {"timestampFormat": EXPORT_TIME_FORMAT})
-        return F.when(F.col("header") == header, row)
+        return F.when(header == layout, F.from_csv("value", schema.simpleString(), {"timestampFormat": EXPORT_TIME_FORMAT}))
 
-    rows = lines.join(headers.withColumnRenamed("line", "first"), "file").where(F.col("line") != F.col("first"))
-    unit = F.regexp_extract("file", "unit_id=([^/]+)", 1).cast("long").alias("unit_id")
-    if not layouts:
-        return spark.createDataFrame([], HOME_EXPORT)
     # A line is parsed in a step of its own: taking columns from the expression itself would parse it once for each.
-    rows = rows.select(unit, *[parsed(header).alias(f"layout_{i}") for i, header in enumerate(layouts)])
-    value = lambda c: F.coalesce(*[F.col(f"layout_{i}")[c] for i in range(len(layouts))]).alias(c)
-    return rows.select("unit_id", *map(value, read)).select(*HOME_EXPORT.names)
+    rows = lines.join(headers, "file").where(value != header)
+    unit = F.col("home").cast("long").alias("unit_id")
+    rows = rows.select(unit, *[parsed(layout).alias(f"layout_{i}") for i, layout in enumerate(layouts)])
+    column = lambda c: F.coalesce(*[F.col(f"layout_{i}")[c] for i in range(len(layouts))]).alias(c)
+    # A header that comes again further down counts as a row without values.
+    empty = headers.select("home", F.explode("repeats")).select(unit)
+    return rows.select("unit_id", *map(column, read)).unionByName(empty, allowMissingColumns=True).select(*HOME_EXPORT.names)

@@ -154,7 +154,7 @@ def test_home_exports_match_columns_by_name(spark, scratch):
         assert (r.r4, r.temp_c, r.humidity_pct) == (4.0, 20.123456789012345, 55.0)
 
 
-def test_home_exports_parse_each_line_once(spark, scratch):
+def test_home_exports_read_and_parse_each_line_once(spark, scratch):
     # Made-up export with blank, short and unreadable lines, and its header repeated further down.
     names = ["ts", *GAS_CHANNELS]
     lines = ["", ",".join(names), "", "2026-01-05T00:00:00.000001Z,1", "never,x,2", ",".join(names)]
@@ -162,7 +162,9 @@ def test_home_exports_parse_each_line_once(spark, scratch):
     with open(f"{scratch}/unit_id=7/part.csv", "w") as f:
         f.write("\n".join(lines) + "\n")
     read = tables.home_exports(spark, scratch)
-    assert read._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 1
+    assert len([line for line in plan.splitlines() if line.endswith("] text")]) == 1
     got = sorted((r.ts is not None, r.r1, r.r2) for r in read.where("unit_id = 7").fillna(0.0).collect())
     assert got == [(False, 0, 0), (False, 0, 2), (True, 1, 0)]
 
