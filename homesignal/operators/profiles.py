gas_channel_correlation: aggregate channel pairs in long form

Symptom: correlating nine channels takes most of its CPU time in one aggregate over the readings.
Evidence: the aggregate kept 396 values per home for 36 pairs; above 100 columns Spark does not generate code for a whole stage. That stage took 48 s of JVM CPU for 2.1 million readings.
Fix: each reading yields its pairs, which are aggregated under home and pair with the same formulas and combined before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 971 -> 401 s, shuffle 1.34 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 52 -> 15 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4828 -> 1557 s, shuffle 9.12 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 168 -> 172 MB; with hot keys, at 1 GB of input CPU 858 -> 363 s, shuffle 1.34 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -1,8 +1,8 @@
 """Column profiles: missing values, correlations, joint histograms, quantiles.
 
-Every profile is one wide aggregate (map-side combined) whose small result is
-then unpivoted with ``stack`` -- rows are never multiplied by the number of
-columns before aggregating.
+Profiles of single columns are one wide aggregate (map-side combined) whose small
+result is then unpivoted with ``stack``.  Profiles of pairs have too many columns for
+that: each row yields its pairs, which are combined before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -34,25 +34,26 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], by: Sequence[str
 
     With ``complete_pairs`` each pair uses the rows where both are non-null.
     r is null when fewer than two rows remain or either side is constant.
+
+    Each pair of a row's values is aggregated under its number.  One aggregate as wide
+    as all pairs would have more columns than Spark generates code for.
     """
-    aggs = []
     pairs = list(combinations(columns, 2))
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a)) if complete_pairs else F.col(a)
-        xb = F.when(both, F.col(b)) if complete_pairs else F.col(b)
-        aggs += [
-            F.count_if(both).alias(f"n{i}"),
-            F.covar_samp(xa, xb).alias(f"c{i}"),
-            F.stddev_samp(xa).alias(f"sa{i}"),
-            F.stddev_samp(xb).alias(f"sb{i}"),
-        ]
-    wide = df.groupBy(*by).agg(*aggs)
-    rows = [
-        [f"'{a}'", f"'{b}'", f"n{i}", f"CASE WHEN n{i} >= 2 AND sa{i} > 0 AND sb{i} > 0 THEN c{i} / (sa{i} * sb{i}) END"]
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return _stack(wide, by, rows, ["x", "y", "n", "r"])
+    if not by:  # all rows together have a result even if there are none
+        df = df.select(*columns).union(df.sparkSession.range(1).select(*[F.lit(None)] * len(columns)))
+    values = [[str(i), f"double(`{a}`)", f"double(`{b}`)"] for i, (a, b) in enumerate(pairs, 1)]
+    a, b = F.col("_a"), F.col("_b")
+    both = a.isNotNull() & b.isNotNull()
+    if complete_pairs:
+        a, b = F.when(both, a), F.when(both, b)
+    moments = (
+        _stack(df, by, values, ["_pair", "_a", "_b"])
+        .groupBy(*by, "_pair")
+        .agg(F.count_if(both).alias("n"), F.covar_samp(a, b).alias("_c"), F.stddev_samp(a).alias("_sa"), F.stddev_samp(b).alias("_sb"))
+    )
+    pair = F.element_at(F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs]), F.col("_pair"))
+    r = F.expr("CASE WHEN n >= 2 AND _sa > 0 AND _sb > 0 THEN _c / (_sa * _sb) END")
+    return moments.select(*by, pair["x"].alias("x"), pair["y"].alias("y"), "n", r.alias("r"))
 
 
 def binned_pair_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from homesignal.operators.asof import latest_before
+from homesignal.operators.profiles import pairwise_correlation
 from homesignal.plans import crosscheck, events, gas_quality, ingest, presence
 from homesignal.sources import tables
 from homesignal.sources.schemas import GAS_CHANNELS, ROOMS
@@ -212,6 +213,21 @@ def test_correlations(spark, data_dir, scale):
         assert r.r is None or r.r == pytest.approx(np.corrcoef(pair.T)[0, 1], abs=1e-9)
 
 
+def test_correlation_of_odd_rows(spark):
+    rows = [(1, 1.0, 2, 5.0), (1, 2.0, 4, 5.0), (1, None, 9, 5.0), (1, 4.0, None, 5.0), (None, 1.0, 1, None), (None, 3.0, 0, None)]
+    df = spark.createDataFrame(rows, "k int, a double, b int, c double")
+    found = pairwise_correlation(df, ["a", "b", "c"], by=["k"])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("covar_samp(") == 1
+    rounded = lambda found: {(*r[:-2], r.n, r.r and round(r.r, 9)) for r in found.collect()}
+    nothing = {(None, "a", "c", 0, None), (None, "b", "c", 0, None)}
+    assert rounded(found) == {(1, "a", "b", 2, 1), (1, "a", "c", 3, None), (1, "b", "c", 3, None), (None, "a", "b", 2, -1)} | nothing
+    none = df.where("k > 1")
+    assert pairwise_correlation(none, ["a", "b"], by=["k"]).count() == 0
+    assert rounded(pairwise_correlation(none, ["a", "b"])) == {("a", "b", 0, None)}
+    # With all rows taken for each side, the third value of b counts towards its spread.
+    assert rounded(pairwise_correlation(df.where("k = 1"), ["a", "b"], complete_pairs=False)) == {("a", "b", 2, round(1 / (7 / 3 * 13) ** 0.5, 9))}
+
+
 def test_earliest_readings(spark, small):
     sql = """WITH g AS (SELECT reading_id, arg_max(unit_id, received_at) AS unit_id, arg_max(ts, received_at) AS ts FROM gas_readings GROUP BY 1)
     SELECT unit_id, reading_id, ts, row_number() OVER (PARTITION BY unit_id ORDER BY ts, reading_id) AS pos FROM g QUALIFY pos <= 10"""
