upsert_gas_store: read only the files of the hours being written

Symptom: loading a backlog into the store read all deliveries again for every 256 hours of it.
Evidence: batch numbers are computed from received_at, so no filter on them reached the Parquet scan; 2.1 million readings in five jobs meant 14.79 million rows read.
Fix: each job also filters on received_at itself, which lets the scan skip files and row groups outside its hours; readings that turn up after their hour was committed are still looked for everywhere.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 628 -> 688 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2258 -> 2261 s, shuffle 19.46 -> 19.46 GB, spill 0.00 -> 0.00 GB, read 28.18 -> 12.52 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 736 -> 650 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.32 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,7 +8,9 @@ files as their size asks for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesignal.functions.calendar import MICROS_PER_HOUR, utc_date
@@ -75,23 +77,33 @@ def import_home_exports(spark: SparkSession, exports: str, output_path: str) ->
 # ---------------------------------------------------------------- keyed store
 
 
-def upsert_batches(store: KeyedLog, deliveries: DataFrame, batches_per_job: int = 256) -> None:
+def upsert_batches(
+    store: KeyedLog,
+    deliveries: DataFrame,
+    batches_per_job: int = 256,
+    covers: Callable[[int, int], Column] = lambda first, last: F.lit(True),
+) -> None:
     """Merge deliveries into the store by their ``batch``, oldest first.
 
     A restart resumes at the first uncommitted batch.  Rows that came after their
     batch was committed join the next one.  Several batches are written per Spark job
     to amortise job start-up.
+
+    ``covers`` may name a condition on stored columns that all deliveries of the batches
+    from ``first`` to ``last`` meet.  Each job then skips the files that hold none of them.
     """
+    batch = F.col("batch")
     start = store.last_commit()
-    pending = deliveries
+    current, late = deliveries, deliveries.limit(0)
     if start is not None:
-        known = store.deliveries().where(F.col("batch") <= start).select(*store.keys, store.version)
-        late = deliveries.where(F.col("batch") <= start).join(known, [*store.keys, store.version], "left_anti")
-        pending = deliveries.where(F.col("batch") > start).unionByName(late.withColumn("batch", F.lit(start + 1)))
-    ids = [r[0] for r in pending.select("batch").distinct().orderBy("batch").collect()]
+        known = store.deliveries().where(batch <= start).select(*store.keys, store.version)
+        late = deliveries.where(batch <= start).join(known, [*store.keys, store.version], "left_anti")
+        current, late = deliveries.where(batch > start), late.withColumn("batch", F.lit(start + 1))
+    ids = [r[0] for r in current.unionByName(late).select("batch").distinct().orderBy("batch").collect()]
     for i in range(0, len(ids), batches_per_job):
-        group = ids[i : i + batches_per_job]
-        store.write_batches(pending.where(F.col("batch").between(group[0], group[-1])), group[-1])
+        first, last = ids[i], ids[i : i + batches_per_job][-1]
+        rows = current.where(covers(first, last)).unionByName(late).where(batch.between(first, last))
+        store.write_batches(rows, last)
 
 
 def upsert_gas_store(
@@ -101,5 +113,7 @@ def upsert_gas_store(
     store = KeyedLog(spark, store_path or scratch_path(spark, "gas-store"), ["reading_id"], "received_at")
     g = tables.gas_readings(spark, root)
     batch = F.floor(F.unix_micros("received_at") / (MICROS_PER_HOUR * batch_hours)).cast("long")
-    upsert_batches(store, g.withColumn("batch", batch))
+    begins = lambda number: F.timestamp_micros(F.lit(number * MICROS_PER_HOUR * batch_hours))
+    arrived = lambda first, last: (F.col("received_at") >= begins(first)) & (F.col("received_at") < begins(last + 1))
+    upsert_batches(store, g.withColumn("batch", batch), covers=arrived)
     return store.read()

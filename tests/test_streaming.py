@@ -73,6 +73,26 @@ def test_upsert_store_equals_ingest(spark, small, tmp_path):
     assert keyset(got, cols) == keyset(want, cols) == keyset(again, cols)
 
 
+def test_upsert_reads_only_the_hours_it_writes(spark, small, tmp_path, monkeypatch):
+    """Also with readings that turn up after their hour was committed."""
+    plans, write = [], KeyedLog.write_batches
+
+    def noted(store, rows, last):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(store, rows, last)
+
+    monkeypatch.setattr(KeyedLog, "write_batches", noted)
+    store, first = str(tmp_path / "s"), str(tmp_path / "first")
+    seen = spark.read.parquet(f"{small}/gas_readings.parquet").where("reading_id % 10 > 0 AND received_at < '2026-02-10'")
+    seen.write.parquet(f"{first}/gas_readings.parquet")
+    cols = ["reading_id", "received_at", "ts"]
+    for root in (first, small):
+        plans.clear()
+        got = ingest.upsert_gas_store(spark, root, store_path=store)
+        assert plans and all("GreaterThanOrEqual(received_at" in plan for plan in plans)
+        assert keyset(got, cols) == keyset(ingest.ingest_gas_readings(spark, root), cols)
+
+
 def test_presence_streams_match_batch(spark, small, tmp_path):
     root = str(tmp_path / "landing")
     # frames arrive shuffled, so late frames and repeats cross batch boundaries
